@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillroll.schemas import MONEY, RATE
 
@@ -41,3 +42,18 @@ def money_sum(col: Column) -> Column:
 def is_finite(col: Column) -> Column:
     """True for a non-null, non-NaN double."""
     return col.isNotNull() & ~F.isnan(col)
+
+
+# Double factors (growth, index multipliers, margins) meet money as decimals with ten places, so
+# the product is exact and rounding to cents is a true half-away-from-zero on the decimal value.
+FACTOR = DecimalType(18, 10)
+
+
+def scale_money(money: Column, factor: Column) -> Column:
+    """r2(money x factor), with the double factor taken to ten decimal places first."""
+    return r2(money.cast(MONEY) * factor.cast(FACTOR))
+
+
+def double_to_money(value: Column) -> Column:
+    """A double amount rounded half away from zero to cents (via its ten-place decimal)."""
+    return r2(value.cast(DecimalType(28, 10)))

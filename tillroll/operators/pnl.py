@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import money_sum, r2, r4, ratio_or_zero
+from tillroll.functions.numeric import money_sum, r2, r4, ratio_or_zero, scale_money
 from tillroll.schemas import MONEY, RATE
 from tillroll.sources.tables import read_table
 
@@ -110,8 +110,8 @@ def estimate_labor(summary: DataFrame, store_rates: DataFrame, base_year: int, d
                                          F.col("store_id").cast("string")))) \
         .otherwise(F.col("labor_rate"))
     step = F.pow(F.lit(1.0 + drift), (F.year("date_key") - F.lit(base_year)).cast("double"))
-    labor = F.col("net_sales_total").cast("double") * rate * step * f
-    staged = joined.withColumn("labor_cost", r2(labor))
+    staged = joined.withColumn("labor_cost",
+                               scale_money(F.col("net_sales_total"), rate * step * f))
     return staged.withColumn(
         "labor_cost_pct", r4(ratio_or_zero(F.col("labor_cost"), F.col("net_sales_total"))))
 
@@ -249,8 +249,8 @@ WITH p AS (SELECT CAST(factor_key AS INT) AS base_year, factor AS drift FROM pla
 r AS (SELECT s.store_id, f.factor AS rate FROM stores s JOIN plan_factors f
       ON f.factor_kind = 'labor_rate' AND f.profile = s.trade_area_profile),
 l AS (SELECT ss.date_key, ss.store_id, ss.net_sales_total,
-             CAST(round(CAST(ss.net_sales_total AS DOUBLE) * r.rate
-                  * pow(1 + p.drift, year(ss.date_key) - p.base_year), 2) AS DECIMAL(18,2)) AS labor_cost
+             CAST(round(ss.net_sales_total * CAST(r.rate * pow(1 + p.drift, year(ss.date_key) - p.base_year)
+                  AS DECIMAL(18,10)), 2) AS DECIMAL(18,2)) AS labor_cost
       FROM store_summary ss JOIN r USING (store_id), p)
 SELECT date_key, store_id, net_sales_total, labor_cost,
        CAST(CASE WHEN net_sales_total = 0 THEN 0
