@@ -33,3 +33,10 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def make_dirs(spark: SparkSession, paths: list[str]) -> None:
+    """Create folders (and their parents); existing ones are left alone."""
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        fs.mkdirs(p)
