@@ -20,6 +20,9 @@ DETAIL_COLUMNS = [
     "discount_rate", "promo_flag",
 ]
 
+# The landed detail feed: the published columns plus delivery metadata.
+FEED_COLUMNS = DETAIL_COLUMNS + ["loaded_at", "source_file"]
+
 # The measure columns of a detail row (everything but the key and delivery metadata).
 DETAIL_MEASURES = DETAIL_COLUMNS[3:]
 

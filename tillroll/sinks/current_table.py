@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.current import current_detail
-from tillroll.schemas import schema
+from tillroll.schemas import FEED_COLUMNS, schema
 from tillroll.session import new_work_dir
 from tillroll.sinks.fs import path_exists
 from tillroll.sinks.partitioned import write_by_date
 
-_COLUMNS = [f.name for f in schema("department_sales").fields]
+_COLUMNS = FEED_COLUMNS
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
