@@ -384,8 +384,8 @@ def run_quarantine_invalid_detail(spark: SparkSession, root: str) -> DataFrame:
     target = new_work_dir(spark, "quarantine")
     classified.withColumn("quarantined", F.size("reasons") > 0) \
         .write.partitionBy("quarantined").parquet(target)
-    stored = spark.read.parquet(target)
-    return stored.where(F.col("quarantined")).select(*DETAIL_KEY, "loaded_at", "reasons")
+    return spark.read.parquet(f"{target}/quarantined=true").select(
+        *DETAIL_KEY, "loaded_at", "reasons")
 
 
 def run_audit_closed_loop(spark: SparkSession, root: str) -> DataFrame:
