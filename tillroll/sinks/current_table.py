@@ -45,7 +45,8 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str) -> Da
         return current_detail(batch)
     if not path_exists(spark, target):
         merged = current_detail(batch)
-        write_by_date(merged, target, max(sizes.values()), ["store_id", "department_id"])
+        write_by_date(merged, target, max(sizes.values()), ["store_id", "department_id"],
+                      dates=len(sizes))
         return merged
     existing = read_current(spark, target)
     touched = batch.select("date_key").distinct()
@@ -56,5 +57,6 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str) -> Da
     staging = new_work_dir(spark, "current-staging")
     merged_all.join(differing, "date_key", "left_semi").write.parquet(staging)
     staged = spark.read.schema(schema("department_sales")).parquet(staging).select(*_COLUMNS)
-    write_by_date(staged, target, max(sizes.values()), ["store_id", "department_id"])
+    write_by_date(staged, target, max(sizes.values()), ["store_id", "department_id"],
+                  dates=len(sizes))
     return staged

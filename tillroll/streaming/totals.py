@@ -40,7 +40,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, state_root: str) -> list:
             totals = store_day_summary(rows).persist()
             per_date = totals.groupBy("date_key").agg(F.count("*").alias("n")) \
                 .agg(F.max("n")).first()[0]
-            write_by_date(totals, totals_dir(state_root), per_date or 0, ["store_id"])
+            write_by_date(totals, totals_dir(state_root), per_date or 0, ["store_id"],
+                          dates=len(dates))
             totals.unpersist()
         return dates
     finally:
