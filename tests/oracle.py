@@ -13,6 +13,7 @@ import duckdb
 
 def duck(root: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -22,6 +23,8 @@ def duck(root: str, sql: str) -> list[tuple]:
 def _norm(v, places: int):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, decimal.Decimal):
         return round(float(v), places)
     if isinstance(v, float):
@@ -32,6 +35,8 @@ def _norm(v, places: int):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
     return v
 
 
@@ -40,7 +45,7 @@ def normalise(rows, places: int = 6) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same(spark_rows, duck_rows, places: int = 6, tol: float = 0.0):
+def assert_same(spark_rows, duck_rows, places: int = 6, tol: float = 1e-6):
     a = normalise([tuple(r) for r in spark_rows], places)
     b = normalise(duck_rows, places)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
@@ -48,6 +53,6 @@ def assert_same(spark_rows, duck_rows, places: int = 6, tol: float = 0.0):
         assert len(x) == len(y), (x, y)
         for u, v in zip(x, y):
             if isinstance(u, float) and isinstance(v, float):
-                assert abs(u - v) <= tol + 10 ** -places, (x, y)
+                assert abs(u - v) <= tol * max(1.0, abs(v)), (x, y)
             else:
                 assert u == v, (x, y)

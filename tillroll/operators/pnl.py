@@ -257,3 +257,44 @@ SELECT date_key, store_id, net_sales_total, labor_cost,
             ELSE round(labor_cost / net_sales_total, 4) END AS DECIMAL(18,4)) AS labor_cost_pct
 FROM l
 """
+
+DERIVE_PNL_SQL = """
+WITH d AS (SELECT *, row_number() OVER () AS rid FROM department_sales),
+w AS (SELECT d.rid, min(p.promo_id) AS promo_id FROM d LEFT JOIN promotions p
+        ON p.department_id = d.department_id AND p.start_date <= p.end_date
+       AND p.discount_pct IS NOT NULL AND d.date_key BETWEEN p.start_date AND p.end_date
+      GROUP BY d.rid),
+j AS (SELECT d.date_key, d.store_id, d.department_id, d.gross_sales,
+             w.promo_id IS NOT NULL AS promo_flag, coalesce(p.discount_pct, 0) AS pct,
+             dep.base_margin_pct AS bm
+      FROM d JOIN w USING (rid) LEFT JOIN promotions p ON p.promo_id = w.promo_id
+      LEFT JOIN departments dep ON dep.department_id = d.department_id),
+a AS (SELECT *, CAST(CASE WHEN promo_flag THEN round(gross_sales * pct, 2) ELSE 0 END
+                     AS DECIMAL(18,2)) AS discount_amount FROM j),
+b AS (SELECT *, CAST(gross_sales - discount_amount AS DECIMAL(18,2)) AS net_sales FROM a),
+c AS (SELECT *, CAST(round(net_sales * (1 - bm), 2) AS DECIMAL(18,2)) AS cogs FROM b)
+SELECT date_key, store_id, department_id, gross_sales, promo_flag, discount_amount, net_sales, cogs,
+       CAST(net_sales - cogs AS DECIMAL(18,2)) AS gross_margin,
+       CAST(CASE WHEN net_sales = 0 THEN 0
+                 ELSE round(CAST(net_sales - cogs AS DECIMAL(38,12)) / net_sales, 4) END
+            AS DECIMAL(18,4)) AS gross_margin_pct,
+       CAST(CASE WHEN gross_sales = 0 THEN 0
+                 ELSE round(CAST(discount_amount AS DECIMAL(38,12)) / gross_sales, 4) END
+            AS DECIMAL(18,4)) AS discount_rate
+FROM c
+"""
+
+ESTIMATE_TRAFFIC_SQL = """
+WITH t AS (SELECT d.date_key, d.store_id, d.department_id, d.net_sales,
+                  CAST(round(greatest(CAST(d.net_sales AS DOUBLE) / f.factor, 1.0)) AS BIGINT) AS transactions,
+                  dep.items_per_transaction AS items
+           FROM department_sales d
+           JOIN stores s ON s.store_id = d.store_id
+           JOIN plan_factors f ON f.factor_kind = 'ticket_base' AND f.profile = s.trade_area_profile
+           LEFT JOIN departments dep ON dep.department_id = d.department_id)
+SELECT date_key, store_id, department_id, net_sales, transactions,
+       CAST(round(greatest(transactions * items, 1)) AS BIGINT) AS units_sold,
+       CAST(sign(c) * ((2 * abs(c) + transactions) // (2 * transactions)) AS DECIMAL(18,2)) / 100
+         AS avg_ticket
+FROM (SELECT *, CAST(net_sales * 100 AS BIGINT) AS c FROM t)
+"""
