@@ -168,3 +168,26 @@ def test_fault_targets_pick_present_departments(spark):
     n = 40 * 30
     assert abs(len(a) - 0.1 * n) <= 4 * (n * 0.1 * 0.9) ** 0.5
     assert len({(r.date_key, r.store_id) for r in a}) == len(a)
+
+
+def test_delivery_changes_equal_a_diff_of_first_and_latest(spark):
+    from tillroll.operators.current import delivery_changes, diff_tables
+
+    t = [dt.datetime(2024, 1, d) for d in (2, 5, 9)]
+    rows = [(D(2024, 1, 1), 1, 7, Decimal("10.00"), 3, t[0]),
+            (D(2024, 1, 1), 1, 7, Decimal("11.00"), 3, t[1]),
+            (D(2024, 1, 1), 1, 7, Decimal("12.00"), None, t[2]),
+            (D(2024, 1, 1), 1, 8, Decimal("5.00"), 1, t[0]),
+            (D(2024, 1, 1), 1, 8, Decimal("5.00"), 1, t[0]),
+            (D(2024, 1, 1), 2, 8, None, 1, t[0]),
+            (D(2024, 1, 1), 2, 8, Decimal("1.00"), 1, t[1])]
+    feed = spark.createDataFrame(rows, "date_key date, store_id bigint, department_id bigint, "
+                                       "gross_sales decimal(18,2), transactions bigint, "
+                                       "loaded_at timestamp_ntz")
+    keys, cols = ["date_key", "store_id", "department_id"], ["gross_sales", "transactions"]
+    joined = diff_tables(latest_per_key(feed, keys, earliest=True), latest_per_key(feed, keys),
+                         keys, cols)
+    single = delivery_changes(feed, keys, cols)
+    assert sorted(map(tuple, single.collect())) == sorted(map(tuple, joined.collect()))
+    assert {(r.store_id, r.department_id, r.column_name) for r in single.collect()} == {
+        (1, 7, "gross_sales"), (1, 7, "transactions"), (2, 8, "gross_sales")}

@@ -80,6 +80,24 @@ def diff_tables(left: DataFrame, right: DataFrame, keys: list[str],
     return per_key.select(*keys, F.inline("_cells")).where(~F.col("_same")).drop("_same")
 
 
+def delivery_changes(feed: DataFrame, keys: list[str], columns: list[str],
+                     order: str = "loaded_at") -> DataFrame:
+    """Field-level differences between the first and the latest delivery of each key.
+
+    Both versions come from one aggregate per key (``min_by`` and ``max_by`` side by side), so
+    the feed is shuffled once and no join is needed. Every key is present in both versions.
+    """
+    payload = F.struct(*columns)
+    both = feed.groupBy(*keys).agg(F.min_by(payload, F.col(order)).alias("_l"),
+                                   F.max_by(payload, F.col(order)).alias("_r"))
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("_l")[c].cast("string").alias("left_value"),
+                 F.col("_r")[c].cast("string").alias("right_value"),
+                 F.col("_l")[c].eqNullSafe(F.col("_r")[c]).alias("_same"))
+        for c in columns])
+    return both.select(*keys, F.inline(cells)).where(~F.col("_same")).drop("_same")
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a data root.
 
@@ -101,9 +119,7 @@ def run_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def run_diff_table_versions(spark: SparkSession, root: str) -> DataFrame:
     """Differences between the first and the latest delivery of each detail key."""
     feed = read_table(spark, root, "department_sales")
-    first = latest_per_key(feed, DETAIL_KEY, earliest=True)
-    latest = latest_per_key(feed, DETAIL_KEY)
-    return diff_tables(first, latest, DETAIL_KEY, DETAIL_MEASURES)
+    return delivery_changes(feed, DETAIL_KEY, DETAIL_MEASURES)
 
 
 # ---------------------------------------------------------------------------------------------
