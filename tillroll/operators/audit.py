@@ -25,7 +25,7 @@ MONEY_TOLERANCE = 0.02
 RATIO_TOLERANCE = 0.001
 SUMMARY_MONEY_TOLERANCE = 0.05
 
-# Reference bands (inclusive): (measure, category or None, low, high).
+# Default bands (inclusive): (measure, category or None, low, high).
 DEFAULT_BANDS = [
     ("store_net_sales", None, 30000.0, 140000.0),
     ("avg_ticket", None, 8.0, 65.0),
@@ -35,7 +35,7 @@ DEFAULT_BANDS = [
     ("promo_days", None, float(PROMO_LENGTH_BAND[0]), float(PROMO_LENGTH_BAND[1])),
 ] + [(m, t, lo, hi) for m, t, lo, hi in type_bands()]
 
-# Reference margin benchmarks: (department name or None for the chain, low, high).
+# Default margin benchmarks: (department name or None for the chain, low, high).
 MARGIN_BENCHMARKS = [
     (None, 0.26, 0.38),
     ("Produce", 0.42, 0.58),
@@ -99,7 +99,9 @@ def reconcile_summary(detail: DataFrame, summary: DataFrame) -> DataFrame:
         "labor_cost", "labor_cost_pct", F.lit(True).alias("_in_s"))
     both = d.join(s, STORE_DAY, "full_outer")
     in_d, in_s = F.coalesce("_in_d", F.lit(False)), F.coalesce("_in_s", F.lit(False))
-    dbl = lambda name: F.col(name).cast("double")
+    def dbl(name: str) -> Column:
+        return F.col(name).cast("double")
+
     labor_ratio = F.try_divide(F.col("labor_cost"), F.col("s_net"))
     findings = F.array(
         F.when(in_d & in_s & _over(F.col("d_gross") - F.col("s_gross"), SUMMARY_MONEY_TOLERANCE),
@@ -167,7 +169,9 @@ def band_values(detail: DataFrame | None, summary: DataFrame | None,
                 promos: DataFrame | None) -> DataFrame:
     """Every audited value as (measure, category, entity, value), nulls dropped."""
     parts = []
-    key_text = lambda cols: F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+    def key_text(cols: list[str]) -> Column:
+        return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+
     if detail is not None:
         parts.append(detail.select(
             F.inline(F.array(*[
@@ -355,7 +359,7 @@ def run_audit_grain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_audit_bands(spark: SparkSession, root: str) -> DataFrame:
-    """Stored values outside the reference bands."""
+    """Stored values outside the default bands."""
     values = band_values(read_table(spark, root, "department_sales"),
                          read_table(spark, root, "store_summary"),
                          read_table(spark, root, "promotions"))
@@ -363,7 +367,7 @@ def run_audit_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_margin_benchmarks(spark: SparkSession, root: str) -> DataFrame:
-    """Chain and department margins against the reference benchmarks."""
+    """Chain and department margins against the default benchmarks."""
     return margin_benchmarks(read_table(spark, root, "department_sales"),
                              read_table(spark, root, "departments"))
 
@@ -396,7 +400,7 @@ def run_audit_closed_loop(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named as the tables.
+# Default SQL (DuckDB) for the jobs above, over views named as the tables.
 
 AUDIT_IDENTITIES_SQL = """
 SELECT date_key, store_id, department_id, loaded_at, rule FROM (

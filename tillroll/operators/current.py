@@ -22,7 +22,7 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: str = "loaded_at",
                    earliest: bool = False) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order`` value.
 
-    Rows tied on (key, order) are identical by contract, so the pick is deterministic.
+    Rows tied on (key, order) are identical copies in the feed, so the pick is deterministic.
     """
     payload = [c for c in rows.columns if c not in keys]
     pick = F.min_by if earliest else F.max_by

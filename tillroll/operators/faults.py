@@ -21,7 +21,7 @@ from tillroll.sources.tables import read_table
 DETAIL_KEY = ["date_key", "store_id", "department_id"]
 STORE_DAY = ["date_key", "store_id"]
 
-# Reference fault sizes: the breach offset range, the negative-margin cost multiple range and the
+# Default fault sizes: the breach offset range, the negative-margin cost multiple range and the
 # high-margin cost share.
 BREACH_RANGE = (50.0, 200.0)
 NEGATIVE_MARGIN_RANGE = (1.05, 1.30)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.schemas import RATE
 from tillroll.sources.tables import read_table
 
-# Reference discount and lift bands per promotion type (inclusive): type, discount low/high,
+# Default discount and lift bands per promotion type (inclusive): type, discount low/high,
 # lift low/high.
 PROMO_TYPE_BANDS = [
     ("pct_off", 0.10, 0.25, 1.10, 1.20),
@@ -24,7 +24,7 @@ PROMO_TYPE_BANDS = [
     ("loss_leader", 0.25, 0.35, 1.30, 1.50),
 ]
 
-# Reference promotion length band, in days (inclusive).
+# Default promotion length band, in days (inclusive).
 PROMO_LENGTH_BAND = (3, 10)
 
 
@@ -267,7 +267,7 @@ def run_validate_promotions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named as the tables.
+# Default SQL (DuckDB) for the jobs above, over views named as the tables.
 
 JOIN_PROMOTIONS_SQL = """
 WITH w AS (

@@ -19,11 +19,11 @@ STORE_DAY = ["date_key", "store_id"]
 
 DEFAULT_SEED = 42
 
-# Reference noise: sigma of the sales factor, and the clip applied to every factor.
+# Default noise: sigma of the sales factor, and the clip applied to every factor.
 GROSS_SIGMA = 0.04
 JITTER_CLIP = (0.88, 1.12)
 
-# Reference promotion type mix outside peak months, with each type's discount range.
+# Default promotion type mix outside peak months, with each type's discount range.
 PROMO_TYPE_WEIGHTS = [
     ("pct_off", 0.45, 0.10, 0.25),
     ("bogo", 0.15, 0.40, 0.50),
@@ -31,7 +31,7 @@ PROMO_TYPE_WEIGHTS = [
     ("loss_leader", 0.10, 0.25, 0.35),
 ]
 
-# Reference fault mix: the chance a store-day gets a fault, and the weight of each type.
+# Default fault mix: the chance a store-day gets a fault, and the weight of each type.
 FAULT_RATE = 0.05
 FAULT_WEIGHTS = {"integrity_breach": 0.4, "missing_department": 0.3, "margin_outlier": 0.2,
                  "duplicate_row": 0.1}
@@ -138,7 +138,7 @@ def run_jitter_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_assign_weighted(spark: SparkSession, root: str) -> DataFrame:
-    """A promotion type and discount for every stored promotion, from the reference mix."""
+    """A promotion type and discount for every stored promotion, from the default mix."""
     promos = read_table(spark, root, "promotions").select("promo_id")
     out = assign_weighted(promos, ["promo_id"], PROMO_TYPE_WEIGHTS, DEFAULT_SEED,
                           category="promo_type", value="discount_pct")
@@ -146,6 +146,6 @@ def run_assign_weighted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sample_fault_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Fault targets over the current detail's store-days with the reference mix."""
+    """Fault targets over the current detail's store-days with the default mix."""
     return sample_fault_targets(_current(spark, root)).select(
         *STORE_DAY, "department_id", "anomaly_type")
