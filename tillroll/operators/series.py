@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import is_finite
+from tillroll.sources.payloads import FLATTEN_BLS_PAYLOADS_SQL, FLATTEN_FRED_PAYLOADS_SQL
 from tillroll.sources.tables import read_table
 
 # The index series the restatement needs, by name.
@@ -199,3 +200,12 @@ SELECT list_sort(list(DISTINCT series_name)) AS series, count(*) AS row_count,
        min(CAST(obs_date AS DATE)) AS first_date, max(CAST(obs_date AS DATE)) AS last_date
 FROM economic_observations
 """
+
+UNION_SERIES_SQL = f"""
+SELECT * FROM (
+  SELECT series_id, series_name, CAST(obs_date AS DATE) AS date, value, source
+  FROM economic_observations
+  UNION ALL SELECT * FROM ({FLATTEN_FRED_PAYLOADS_SQL})
+  UNION ALL SELECT * FROM ({FLATTEN_BLS_PAYLOADS_SQL}))
+WHERE value IS NOT NULL
+"""
