@@ -191,3 +191,25 @@ def test_delivery_changes_equal_a_diff_of_first_and_latest(spark):
     assert sorted(map(tuple, single.collect())) == sorted(map(tuple, joined.collect()))
     assert {(r.store_id, r.department_id, r.column_name) for r in single.collect()} == {
         (1, 7, "gross_sales"), (1, 7, "transactions"), (2, 8, "gross_sales")}
+
+
+def test_source_choice_reports_missing_names_and_falls_through(spark):
+    from tillroll.sources.series import choose_series_source
+
+    catalog = spark.createDataFrame(
+        [("a", "A", "x", True), ("b", "B", "x", True), ("c", "C", "x", False)],
+        "series_id string, series_name string, provider string, required boolean")
+    obs_ddl = "series_name string, obs_date timestamp_ntz, value double, source string"
+    partial = spark.createDataFrame([("A", dt.datetime(2024, 1, 1), 1.0, "feed"),
+                                     ("b", dt.datetime(2024, 1, 1), 1.0, "feed")], obs_ddl)
+    full = spark.createDataFrame([("A", dt.datetime(2024, 1, 1), 1.0, "feed"),
+                                  ("B", dt.datetime(2024, 1, 1), None, "feed")], obs_ddl)
+    chosen, status = choose_series_source(spark, catalog, database=partial, snapshot=full)
+    assert [tuple(r) for r in status.collect()] == [
+        ("database", True, ["B"], False), ("snapshot", True, [], True)]
+    assert chosen is full
+    chosen, status = choose_series_source(spark, catalog, database=None, snapshot=partial)
+    assert [tuple(r) for r in status.collect()] == [
+        ("database", False, ["A", "B"], False), ("snapshot", True, ["B"], False),
+        ("none", False, [], True)]
+    assert chosen is None
