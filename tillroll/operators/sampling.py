@@ -149,3 +149,56 @@ def run_sample_fault_targets(spark: SparkSession, root: str) -> DataFrame:
     """Fault targets over the current detail's store-days with the default mix."""
     return sample_fault_targets(_current(spark, root)).select(
         *STORE_DAY, "department_id", "anomaly_type")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, over views named as the tables. The keyed draws are
+# restated with DuckDB's own md5 and hex parsing; the category edges are the same doubles.
+
+
+def _uniform_sql(purpose: str, keys: list[str], seed: int = DEFAULT_SEED) -> str:
+    parts = ", ".join([f"'{seed}'", f"'{purpose}'"] + [f"CAST({k} AS VARCHAR)" for k in keys])
+    return ("((CAST(CAST(('0x' || substr(md5(concat_ws('|', " + parts + ")), 1, 13)) AS BIGINT)"
+            " AS DOUBLE) + 0.5) / 4503599627370496.0)")
+
+
+def _pick_sql(u: str, options: list[tuple]) -> tuple[str, str, str]:
+    total = float(sum(o[1] for o in options))
+    lowers, edge = [], 0.0
+    for option in options:
+        lowers.append(edge / total)
+        edge += option[1]
+    name, lo, hi = [], [], []
+    for lower, option in list(zip(lowers, options))[::-1]:
+        cond = f"{u} >= CAST('{lower!r}' AS DOUBLE)"
+        name.append(f"WHEN {cond} THEN '{option[0]}'")
+        if len(option) > 2:
+            lo.append(f"WHEN {cond} THEN CAST('{float(option[2])!r}' AS DOUBLE)")
+            hi.append(f"WHEN {cond} THEN CAST('{float(option[3])!r}' AS DOUBLE)")
+    def case(arms: list[str]) -> str:
+        return "CASE " + " ".join(arms) + " END" if arms else "NULL"
+
+    return case(name), case(lo), case(hi)
+
+
+_TYPE, _LO, _HI = _pick_sql("u", PROMO_TYPE_WEIGHTS)
+
+ASSIGN_WEIGHTED_SQL = f"""
+SELECT promo_id, {_TYPE} AS promo_type,
+       CAST(round({_LO} + ({_HI} - {_LO}) * v, 4) AS DECIMAL(18,4)) AS discount_pct
+FROM (SELECT promo_id, {_uniform_sql("assign:promo_type", ["promo_id"])} AS u,
+             {_uniform_sql("assign:discount_pct", ["promo_id"])} AS v FROM promotions)
+"""
+
+_FAULT_TYPE, _, _ = _pick_sql(
+    "u_type", [(t, float(FAULT_WEIGHTS[t])) for t in ANOMALY_TYPES if FAULT_WEIGHTS.get(t, 0) > 0])
+
+SAMPLE_FAULT_TARGETS_SQL = f"""
+WITH cur AS (SELECT DISTINCT date_key, store_id, department_id FROM department_sales),
+u AS (SELECT *, {_uniform_sql("fault:store-day", STORE_DAY)} AS u_day,
+             {_uniform_sql("fault:department", DETAIL_KEY)} AS u_dep,
+             {_uniform_sql("fault:type", STORE_DAY)} AS u_type FROM cur)
+SELECT date_key, store_id, arg_min(department_id, u_dep) AS department_id,
+       any_value({_FAULT_TYPE}) AS anomaly_type
+FROM u WHERE u_day < {FAULT_RATE} GROUP BY date_key, store_id
+"""
