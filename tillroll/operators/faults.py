@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.keyed_random import uniform
 from tillroll.functions.numeric import scale_money
 from tillroll.operators.pnl import apply_margin, store_day_summary
-from tillroll.operators.sampling import DEFAULT_SEED, FAULT_RATE, sample_fault_targets
+from tillroll.operators.sampling import (DEFAULT_SEED, FAULT_RATE, SAMPLE_FAULT_TARGETS_SQL,
+                                         uniform_sql, sample_fault_targets)
 from tillroll.schemas import LOG_COLUMNS, MONEY
 from tillroll.sources.tables import read_table
 
@@ -228,3 +229,72 @@ def run_inject_faults(spark: SparkSession, root: str) -> DataFrame:
     detail, summary = _current(spark, root)
     _, _, log = inject_faults(detail, summary)
     return log
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, over views named as the tables, with the keyed draws
+# restated in DuckDB.
+
+def _sql_double(value: float) -> str:
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+_CURRENT_SQL = """cur AS (SELECT DISTINCT ON (date_key, store_id, department_id) * FROM department_sales
+        ORDER BY date_key, store_id, department_id, loaded_at DESC)"""
+
+
+def _with_targets(kind: str) -> str:
+    return (f"WITH {_CURRENT_SQL},\nt AS (SELECT date_key, store_id, department_id FROM "
+            f"({SAMPLE_FAULT_TARGETS_SQL}) WHERE anomaly_type = '{kind}'),\n"
+            "m AS (SELECT c.*, t.date_key IS NOT NULL AS hit FROM cur c "
+            "LEFT JOIN t USING (date_key, store_id, department_id))")
+
+
+_BREACH_SIGNED = (f"(CASE WHEN {uniform_sql('breach:sign', DETAIL_KEY)} < 0.5 THEN -1.0 ELSE 1.0 END"
+                  f" * ({_sql_double(BREACH_RANGE[0])} + "
+                  f"{_sql_double(BREACH_RANGE[1] - BREACH_RANGE[0])} * "
+                  f"{uniform_sql('breach:size', DETAIL_KEY)}))")
+
+INJECT_INTEGRITY_BREACH_SQL = _with_targets("integrity_breach") + f"""
+SELECT date_key, store_id, department_id, CAST(net_sales + o AS DECIMAL(18,2)) AS net_sales, o AS offset
+FROM (SELECT *, CASE WHEN hit THEN CAST(round(1.00 * CAST({_BREACH_SIGNED} AS DECIMAL(18,10)), 2)
+                                        AS DECIMAL(18,2))
+                     ELSE CAST(0 AS DECIMAL(18,2)) END AS o FROM m)
+"""
+
+_OUTLIER_FACTOR = (f"(CASE WHEN {uniform_sql('margin:kind', DETAIL_KEY)} < 0.5 THEN "
+                   f"{_sql_double(NEGATIVE_MARGIN_RANGE[0])} + "
+                   f"{_sql_double(NEGATIVE_MARGIN_RANGE[1] - NEGATIVE_MARGIN_RANGE[0])} * "
+                   f"{uniform_sql('margin:multiple', DETAIL_KEY)} "
+                   f"ELSE {_sql_double(HIGH_MARGIN_COST_SHARE)} END)")
+
+INJECT_MARGIN_OUTLIER_SQL = _with_targets("margin_outlier") + f"""
+SELECT date_key, store_id, department_id, c AS cogs,
+       CASE WHEN hit THEN CAST(net_sales - c AS DECIMAL(18,2)) ELSE gross_margin END AS gross_margin,
+       CASE WHEN NOT hit THEN gross_margin_pct WHEN net_sales = 0 THEN CAST(0 AS DECIMAL(18,4))
+            ELSE CAST(round(CAST(net_sales - c AS DECIMAL(38,12)) / net_sales, 4) AS DECIMAL(18,4))
+       END AS gross_margin_pct
+FROM (SELECT *, CASE WHEN hit THEN CAST(round(net_sales * CAST({_OUTLIER_FACTOR} AS DECIMAL(18,10)), 2)
+                                        AS DECIMAL(18,2))
+                     ELSE cogs END AS c FROM m)
+"""
+
+INJECT_DUPLICATE_ROWS_SQL = _with_targets("duplicate_row") + """
+SELECT date_key, store_id, department_id, net_sales, loaded_at FROM m
+UNION ALL SELECT date_key, store_id, department_id, net_sales, loaded_at FROM m WHERE hit
+"""
+
+INJECT_MISSING_ROWS_SQL = _with_targets("missing_department") + """,
+s AS (SELECT DISTINCT ON (date_key, store_id) * FROM store_summary ORDER BY date_key, store_id, loaded_at DESC),
+hitdays AS (SELECT DISTINCT date_key, store_id FROM m WHERE hit),
+tot AS (SELECT date_key, store_id, CAST(sum(gross_sales) AS DECIMAL(18,2)) AS g,
+               CAST(sum(net_sales) AS DECIMAL(18,2)) AS n, CAST(sum(transactions) AS BIGINT) AS x
+        FROM m WHERE NOT hit AND (date_key, store_id) IN (SELECT (date_key, store_id) FROM hitdays)
+        GROUP BY date_key, store_id)
+SELECT s.date_key, s.store_id,
+       CASE WHEN h.date_key IS NULL THEN s.gross_sales_total ELSE coalesce(tot.g, 0) END AS gross_sales_total,
+       CASE WHEN h.date_key IS NULL THEN s.net_sales_total ELSE coalesce(tot.n, 0) END AS net_sales_total,
+       CASE WHEN h.date_key IS NULL THEN s.transactions_total ELSE coalesce(tot.x, 0) END AS transactions_total,
+       s.labor_cost, s.labor_cost_pct
+FROM s LEFT JOIN hitdays h USING (date_key, store_id) LEFT JOIN tot USING (date_key, store_id)
+"""

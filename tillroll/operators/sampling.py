@@ -156,7 +156,8 @@ def run_sample_fault_targets(spark: SparkSession, root: str) -> DataFrame:
 # restated with DuckDB's own md5 and hex parsing; the category edges are the same doubles.
 
 
-def _uniform_sql(purpose: str, keys: list[str], seed: int = DEFAULT_SEED) -> str:
+def uniform_sql(purpose: str, keys: list[str], seed: int = DEFAULT_SEED) -> str:
+    """The keyed uniform draw of ``keyed_random.uniform`` as a DuckDB expression."""
     parts = ", ".join([f"'{seed}'", f"'{purpose}'"] + [f"CAST({k} AS VARCHAR)" for k in keys])
     return ("((CAST(CAST(('0x' || substr(md5(concat_ws('|', " + parts + ")), 1, 13)) AS BIGINT)"
             " AS DOUBLE) + 0.5) / 4503599627370496.0)")
@@ -186,8 +187,8 @@ _TYPE, _LO, _HI = _pick_sql("u", PROMO_TYPE_WEIGHTS)
 ASSIGN_WEIGHTED_SQL = f"""
 SELECT promo_id, {_TYPE} AS promo_type,
        CAST(round({_LO} + ({_HI} - {_LO}) * v, 4) AS DECIMAL(18,4)) AS discount_pct
-FROM (SELECT promo_id, {_uniform_sql("assign:promo_type", ["promo_id"])} AS u,
-             {_uniform_sql("assign:discount_pct", ["promo_id"])} AS v FROM promotions)
+FROM (SELECT promo_id, {uniform_sql("assign:promo_type", ["promo_id"])} AS u,
+             {uniform_sql("assign:discount_pct", ["promo_id"])} AS v FROM promotions)
 """
 
 _FAULT_TYPE, _, _ = _pick_sql(
@@ -195,9 +196,9 @@ _FAULT_TYPE, _, _ = _pick_sql(
 
 SAMPLE_FAULT_TARGETS_SQL = f"""
 WITH cur AS (SELECT DISTINCT date_key, store_id, department_id FROM department_sales),
-u AS (SELECT *, {_uniform_sql("fault:store-day", STORE_DAY)} AS u_day,
-             {_uniform_sql("fault:department", DETAIL_KEY)} AS u_dep,
-             {_uniform_sql("fault:type", STORE_DAY)} AS u_type FROM cur)
+u AS (SELECT *, {uniform_sql("fault:store-day", STORE_DAY)} AS u_day,
+             {uniform_sql("fault:department", DETAIL_KEY)} AS u_dep,
+             {uniform_sql("fault:type", STORE_DAY)} AS u_type FROM cur)
 SELECT date_key, store_id, arg_min(department_id, u_dep) AS department_id,
        any_value({_FAULT_TYPE}) AS anomaly_type
 FROM u WHERE u_day < {FAULT_RATE} GROUP BY date_key, store_id
