@@ -495,3 +495,30 @@ SELECT d.department_id, d.margin, bd.low, bd.high,
        CASE WHEN bd.low IS NOT NULL THEN d.margin BETWEEN bd.low AND bd.high END
 FROM dept d LEFT JOIN bd USING (department_id)
 """
+
+QUARANTINE_INVALID_DETAIL_SQL = """
+WITH r AS (SELECT d.*, row_number() OVER () AS rid,
+                  s.store_id IS NOT NULL AS ks, dep.department_id IS NOT NULL AS kd
+           FROM department_sales d
+           LEFT JOIN (SELECT DISTINCT store_id FROM stores) s ON s.store_id = d.store_id
+           LEFT JOIN (SELECT DISTINCT department_id FROM departments) dep
+             ON dep.department_id = d.department_id),
+f AS (SELECT rid, date_key, store_id, department_id, loaded_at, unnest([
+        CASE WHEN units_sold IS NULL THEN 'null_units_sold' END,
+        CASE WHEN avg_ticket IS NULL THEN 'null_avg_ticket' END,
+        CASE WHEN promo_flag IS NULL THEN 'null_promo_flag' END,
+        CASE WHEN NOT ks THEN 'unknown_store' END,
+        CASE WHEN NOT kd THEN 'unknown_department' END,
+        CASE WHEN abs(net_sales - (gross_sales - discount_amount)) > 0.02 THEN 'net_mismatch' END,
+        CASE WHEN abs(gross_margin - (net_sales - cogs)) > 0.02 THEN 'margin_mismatch' END,
+        CASE WHEN transactions <> 0 AND abs(avg_ticket - net_sales / transactions) > 0.02 THEN 'ticket_mismatch' END,
+        CASE WHEN net_sales <> 0 AND abs(gross_margin_pct - gross_margin / net_sales) > 0.001 THEN 'margin_pct_mismatch' END,
+        CASE WHEN gross_sales <> 0 AND abs(discount_rate - discount_amount / gross_sales) > 0.001 THEN 'discount_rate_mismatch' END,
+        CASE WHEN discount_amount > 0 AND NOT coalesce(promo_flag, false) THEN 'discount_without_promo' END,
+        CASE WHEN gross_sales < 0 THEN 'negative_gross' END,
+        CASE WHEN transactions < 1 THEN 'no_transactions' END,
+        CASE WHEN units_sold < 1 THEN 'no_units' END]) AS reason
+      FROM r)
+SELECT date_key, store_id, department_id, loaded_at, list(DISTINCT reason ORDER BY reason) AS reasons
+FROM f WHERE reason IS NOT NULL GROUP BY rid, date_key, store_id, department_id, loaded_at
+"""
