@@ -15,6 +15,20 @@ from tillroll.sources.tables import read_table
 
 MASTER_TABLES = ["stores", "departments", "promotions"]
 
+# Each run initialises a new folder, so every table is written with all of its input rows.
+INIT_MASTER_DATA_SQL = """
+SELECT 'stores' AS table_name, 'written' AS action, count(*) AS row_count FROM stores
+UNION ALL
+SELECT 'departments', 'written', count(*) FROM departments
+UNION ALL
+SELECT 'promotions', 'written', count(*) FROM promotions
+"""
+
+# The store table written to a new target: written, with every input row, dirty ones included.
+WRITE_IF_ABSENT_SQL = """
+SELECT true AS written, count(*) AS row_count FROM stores
+"""
+
 
 def read_master_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A master table written by :func:`write_if_absent`, read with its declared schema."""
