@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.series import narrow_dates, profile_series, required_name_list, \
     union_series
 from tillroll.sinks.fs import path_exists, write_text_file
-from tillroll.sources.payloads import flatten_bls_payloads, flatten_fred_payloads
+from tillroll.sources.payloads import FLATTEN_BLS_PAYLOADS_SQL, FLATTEN_FRED_PAYLOADS_SQL, \
+    flatten_bls_payloads, flatten_fred_payloads
 from tillroll.sources.tables import read_table
 
 OBSERVATION_COLUMNS = ["series_id", "series_name", "date", "value", "source"]
@@ -124,3 +125,23 @@ SELECT CASE WHEN (SELECT count(*) FROM miss) = 0 THEN (SELECT list_sort(list(DIS
        CASE WHEN (SELECT count(*) FROM miss) = 0 THEN (SELECT min(d) FROM o) END AS first_date,
        CASE WHEN (SELECT count(*) FROM miss) = 0 THEN (SELECT max(d) FROM o) END AS last_date
 """
+
+# The payload refresh: both flattenings unioned with duplicates kept and null values dropped, then
+# gated on the required catalog names exactly as the stored-observation snapshot is.
+INDEX_SNAPSHOT_REFRESH_SQL = f"""
+WITH o AS (
+  SELECT series_name, date FROM ({FLATTEN_FRED_PAYLOADS_SQL}) WHERE value IS NOT NULL
+  UNION ALL
+  SELECT series_name, date FROM ({FLATTEN_BLS_PAYLOADS_SQL}) WHERE value IS NOT NULL),
+req AS (SELECT DISTINCT series_name FROM series_catalog WHERE required),
+miss AS (SELECT series_name FROM req EXCEPT SELECT series_name FROM o),
+unexp AS (SELECT series_name FROM o EXCEPT SELECT series_name FROM req),
+ok AS (SELECT count(*) = 0 AS published FROM miss)
+SELECT ok.published,
+       coalesce((SELECT list_sort(list(series_name)) FROM miss), []::VARCHAR[]) AS missing,
+       coalesce((SELECT list_sort(list(series_name)) FROM unexp), []::VARCHAR[]) AS unexpected,
+       CASE WHEN ok.published THEN (SELECT count(*) FROM o) ELSE 0 END AS row_count,
+       CASE WHEN ok.published THEN (SELECT min(date) FROM o) END AS first_date,
+       CASE WHEN ok.published THEN (SELECT max(date) FROM o) END AS last_date
+FROM ok
+"""
