@@ -213,3 +213,17 @@ def test_source_choice_reports_missing_names_and_falls_through(spark):
         ("database", False, ["A", "B"], False), ("snapshot", True, ["B"], False),
         ("none", False, [], True)]
     assert chosen is None
+
+
+def test_checked_broadcast_hints_only_under_the_bound(spark):
+    from tillroll.operators.joins import checked_broadcast
+
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    dim = spark.range(5).withColumnRenamed("id", "k")
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "BROADCAST" in plan(facts.join(checked_broadcast(dim, max_rows=5), "k")).upper()
+    assert "BROADCAST" not in plan(facts.join(checked_broadcast(dim, max_rows=4), "k")).upper()
+    assert facts.join(checked_broadcast(dim, max_rows=4), "k").count() == 5

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_weekday
 from tillroll.functions.numeric import double_to_money
+from tillroll.operators.joins import checked_broadcast
 from tillroll.operators.pnl import chain_parameter, derive_pnl, estimate_traffic
 from tillroll.operators.promotions import join_promotions
 from tillroll.schemas import DETAIL_COLUMNS
@@ -54,7 +55,7 @@ def planning_grid(first_date, last_date, stores: DataFrame, departments: DataFra
 
 
 def _kind(factors: DataFrame, kind: str, *cols: str) -> DataFrame:
-    return F.broadcast(factors.where(F.col("factor_kind") == kind).select(*cols))
+    return checked_broadcast(factors.where(F.col("factor_kind") == kind).select(*cols))
 
 
 def _required(col: str, what: str):
@@ -84,7 +85,7 @@ def attach_plan_factors(grid: DataFrame, factors: DataFrame, departments: DataFr
                     F.col("factor").alias("_uplift"))
     ticket = _kind(factors, "ticket_base", F.col("profile").alias("trade_area_profile"),
                    F.col("factor").alias("ticket_base"))
-    items = F.broadcast(departments.select(
+    items = checked_broadcast(departments.select(
         "department_id", F.col("items_per_transaction").alias("items")))
     rows = grid.withColumns({"_month": F.month("date_key"),
                              "_dow": iso_weekday(F.col("date_key"))})
