@@ -47,7 +47,8 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str) -> Da
         merged = current_detail(batch)
         write_by_date(merged, target, max(sizes.values()), ["store_id", "department_id"],
                       dates=len(sizes))
-        return merged
+        # The new table is exactly the merged rows; scanning it back avoids redoing the reduction.
+        return read_current(spark, target)
     existing = read_current(spark, target)
     touched = batch.select("date_key").distinct()
     old = existing.join(touched, "date_key", "left_semi")
