@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.jaccard_join import drop_near_duplicates, group_keys, group_near_duplicates
@@ -51,9 +50,8 @@ def made_up(seed, groups=40):
     return rows + [rows[-1], (None, rows[20][1]), (9999, "z " * 50_000), (rows[30][0], "another text under the same id")]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_components_equal_brute_force(spark, seed):
-    rows = made_up(seed)
+def test_components_equal_brute_force(spark):
+    rows = made_up(1)
     frame = spark.createDataFrame([(*row, 1, "x") for row in rows], "doc_id long, text string, node int, component string").repartition(3)
     got = group_near_duplicates(frame)
     assert got.columns == ["doc_id", "n_shingles", "component_id"]

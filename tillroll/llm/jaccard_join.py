@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -34,7 +34,7 @@ from tillroll.session import new_work_dir
 SHINGLE_WORDS = 5
 #: Documents link when 100 * intersection >= 80 * union; all bounds below follow from this.
 SIMILARITY = 80
-COORDINATES = 64
+COORDINATES = 256
 #: A shingle this frequent among a task's documents (one in so many) goes into groups of its own, used last.
 FREQUENT_SHARE = 500
 _COUNTED_SHINGLES = 1 << 22
@@ -176,7 +176,7 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, shingle = shingle_sets(block)
             sizes = np.bincount(row, minlength=block.rows)
             edges = np.searchsorted(row, np.arange(block.rows + 1))
-            counts = np.bincount(row * COORDINATES + (shingle >> np.uint64(58)).astype(np.int64), minlength=block.rows * COORDINATES)
+            counts = np.bincount(row * COORDINATES + (shingle >> np.uint64(56)).astype(np.int64), minlength=block.rows * COORDINATES)
             yield pa.record_batch(
                 [signed(set_digests(row, shingle, sizes)), pa.array(sizes),
                  pa.FixedSizeListArray.from_arrays(pa.array(counts.astype(np.int32)), COORDINATES).cast(pa.list_(pa.int32())),
@@ -203,9 +203,10 @@ def _may_link(size_a: Column, point_a: Column, size_b: Column, point_b: Column)
 def _verified(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that are similar: first by their points, then by all shingles."""
     side = lambda name, *columns: points.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-    near = (pairs.join(side("a", "size", "point"), "a").join(side("b", "size", "point"), "b")
-            .where(_may_link(F.col("size_a"), F.col("point_a"), F.col("size_b"), F.col("point_b"))).select("a", "b"))
-    sets = near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+    near = _stored(pairs.join(side("a", "size", "point"), "a").join(side("b", "size", "point"), "b")
+                   .where(_may_link(F.col("size_a"), F.col("point_a"), F.col("size_b"), F.col("point_b"))).select("a", "b"), "near-pairs")
+    wanted = checked_broadcast(near)  # Then only the sets of these pairs are shuffled, and not those of all points.
+    sets = side("a", "shingles").join(wanted, "a").join(side("b", "shingles").join(wanted, "b"), ["a", "b"])
     return sets.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar, "a long, b long")
 
 
@@ -226,8 +227,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     members = _stored(texts.mapInArrow(_members, "doc_id long, n_shingles long, node long"), "shingle-sets")
     keys = texts.select("text").mapInArrow(partial(_keys, frequent=frequent_shingles(texts.select("text"))), "node long, key long")
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key", "first")
-    listed = _stored(keys.join(shared, "key").distinct(), "shared-groups")
+    same = Window.partitionBy("key")
+    shared = keys.select("key", "node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
+    listed = _stored(shared.where("first < last").select("key", "node", "first").distinct(), "shared-groups")
 
     named = listed.select("node").distinct()
     holders = members.join(named, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
