@@ -8,8 +8,8 @@ In as many dimensions as long texts need, boxes of unrelated documents overlap,
 compare nearly all pairs. So boxes only meet if they share a whole group: of documents as similar as is asked
 for, few shingles differ, and fewer groups than there are. This loses no pair. The join then runs in two rounds:
 
-1. Every document is compared with one other that shares most groups with it. What is similar becomes a leaf, a
-   box around the points of near copies.
+1. Every document is compared with the few central ones that share most groups with it. What is similar becomes a
+   leaf, a box around the points of near copies.
 2. Leaves that share a group are compared by their boxes, then the documents in them by their points. Pairs that
    survive are verified with all shingles.
 
@@ -37,6 +37,9 @@ SIMILARITY = 80
 COORDINATES = 256
 #: A shingle this frequent among a task's documents (one in so many) goes into groups of its own, used last.
 FREQUENT_SHARE = 500
+#: In the first round, texts of each group that others are compared with, and how many of them each text tries.
+HUBS = 12
+TRIED_HUBS = 3
 _COUNTED_SHINGLES = 1 << 22
 
 _WORD_WEIGHTS = mix(np.arange(11, 11 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
@@ -229,7 +232,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     keys = texts.select("text").mapInArrow(partial(_keys, frequent=frequent_shingles(texts.select("text"))), "node long, key long")
     same = Window.partitionBy("key")
     shared = keys.select("key", "node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
-    listed = _stored(shared.where("first < last").select("key", "node", "first").distinct(), "shared-groups")
+    listed = _stored(shared.where("first < last").select("key", "node").distinct(), "shared-groups")
 
     named = listed.select("node").distinct()
     holders = members.join(named, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
@@ -237,9 +240,14 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     points = _stored(texts.join(holders, texts["doc_id"].eqNullSafe(holders["holder"]), "left_semi").select("text")
                      .mapInArrow(_points, "node long, size long, point array<int>, shingles binary").dropDuplicates(["node"]), "points")
 
-    closest = (listed.where("node <> first").groupBy("node", "first").count()
-               .groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("first")))
-    links = _stored(_verified(closest.select(F.col("first").alias("a"), F.col("node").alias("b")), points), "first-links")
+    # The text that copies were made from shares more groups than any copy, so it comes first here.
+    central = listed.join(listed.groupBy("node").agg(F.count("*").alias("groups")), "node")
+    rank = F.row_number().over(same.orderBy(F.desc("groups"), "node"))
+    hubs = central.select("key", F.col("node").alias("hub"), rank.alias("rank")).where(F.col("rank") <= HUBS).drop("rank")
+    common = listed.join(hubs, "key").where("node <> hub").groupBy("node", "hub").count()
+    nearest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "hub"))
+    closest = common.withColumn("rank", nearest).where(F.col("rank") <= TRIED_HUBS)
+    links = _stored(_verified(closest.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), points), "first-links")
     leaves = connected_components(links)
 
     placed = listed.select("key", "node").join(leaves, "node", "left").select("key", "node", F.coalesce("component", "node").alias("leaf"))
