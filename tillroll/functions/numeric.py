@@ -44,13 +44,13 @@ def is_finite(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-# Double factors (growth, index multipliers, margins) meet money as decimals with ten places, so
+# Double factors (growth, index multipliers, margins) meet money as decimals with fifteen places, so
 # the product is exact and rounding to cents is a true half-away-from-zero on the decimal value.
-FACTOR = DecimalType(18, 10)
+FACTOR = DecimalType(19, 15)
 
 
 def scale_money(money: Column, factor: Column) -> Column:
-    """r2(money x factor), with the double factor taken to ten decimal places first."""
+    """r2(money x factor), with the double factor taken to fifteen decimal places first."""
     return r2(money.cast(MONEY) * factor.cast(FACTOR))
 
 

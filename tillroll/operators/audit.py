@@ -186,8 +186,8 @@ def band_values(detail: DataFrame | None, summary: DataFrame | None,
                 F.struct(F.lit(m).alias("measure"), F.lit(None).cast("string").alias("category"),
                          key_text(STORE_DAY).alias("entity"),
                          F.col(c).cast("double").alias("value"))
-                for m, c in (("store_net_sales", "net_sales_total"),
-                             ("store_transactions", "transactions_total"),
+                for m, c in (("net_sales_total", "net_sales_total"),
+                             ("transactions_total", "transactions_total"),
                              ("labor_cost_pct", "labor_cost_pct"))]))))
     if promos is not None:
         length = (F.datediff("end_date", "start_date") + 1).cast("double")
@@ -273,8 +273,8 @@ def calibrate_bands(detail: DataFrame, summary: DataFrame,
         F.lit("all").alias("category"),
         F.inline(F.array(*[
             F.struct(F.lit(m).alias("measure"), F.col(c).cast("double").alias("value"))
-            for m, c in (("store_net_sales", "net_sales_total"),
-                         ("store_transactions", "transactions_total"),
+            for m, c in (("net_sales_total", "net_sales_total"),
+                         ("transactions_total", "transactions_total"),
                          ("labor_cost_pct", "labor_cost_pct"))])))
     values = per_dept.unionByName(chain).where(F.col("value").isNotNull())
     agg = values.groupBy("measure", "category").agg(
@@ -307,8 +307,9 @@ def closed_loop(detail: DataFrame, summary: DataFrame, log: DataFrame) -> DataFr
         .select(*STORE_DAY)
     recon = reconcile_summary(detail, cur_summary).where(F.col("finding") == "net_total") \
         .select(*STORE_DAY)
-    expected = expected_store_day_keys(detail).unionByName(
-        log.where(F.col("anomaly_type") == "missing_department").select(*DETAIL_KEY))
+    # What a store-day reports now, and what the log says was taken from it.
+    expected = detail.select(*DETAIL_KEY).unionByName(
+        log.where(F.col("anomaly_type") == "missing_department").select(*DETAIL_KEY)).distinct()
     grain = audit_grain(detail, expected)
     missing = grain.where(F.col("finding") == "missing").select(*STORE_DAY)
     duplicate = grain.where(F.col("finding") == "duplicate").select(*STORE_DAY)
@@ -386,9 +387,9 @@ def run_quarantine_invalid_detail(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "stores"),
                                     read_table(spark, root, "departments"))
     target = new_work_dir(spark, "quarantine")
-    classified.withColumn("quarantined", F.size("reasons") > 0) \
-        .write.partitionBy("quarantined").parquet(target)
-    return spark.read.parquet(f"{target}/quarantined=true").select(
+    split = classified.withColumn("quarantined", F.size("reasons") > 0)
+    split.write.partitionBy("quarantined").parquet(target)
+    return spark.read.schema(split.schema).parquet(target).where("quarantined").select(
         *DETAIL_KEY, "loaded_at", "reasons")
 
 

@@ -17,6 +17,7 @@ from tillroll.operators.pnl import apply_margin, store_day_summary
 from tillroll.operators.sampling import (DEFAULT_SEED, FAULT_RATE, SAMPLE_FAULT_TARGETS_SQL,
                                          uniform_sql, sample_fault_targets)
 from tillroll.schemas import LOG_COLUMNS, MONEY
+from tillroll.sinks.outputs import store_outputs
 from tillroll.sources.tables import read_table
 
 DETAIL_KEY = ["date_key", "store_id", "department_id"]
@@ -120,25 +121,13 @@ def inject_missing_rows(detail: DataFrame, summary: DataFrame,
 
 
 def _description() -> F.Column:
-    dept = F.col("department_id").cast("string")
-    store = F.col("store_id").cast("string")
-    return (F.when(F.col("anomaly_type") == "integrity_breach",
-                   F.format_string("net_sales shifted by %s; net no longer equals gross minus "
-                                   "discount for department %s",
-                                   F.concat(F.when(F.col("offset") >= 0, F.lit("+"))
-                                            .otherwise(F.lit("")),
-                                            F.col("offset").cast("string")), dept))
-            .when(F.col("anomaly_type") == "missing_department",
-                  F.format_string("department %s row removed from store %s", dept, store))
-            .when((F.col("anomaly_type") == "margin_outlier") & F.col("_negative"),
-                  F.format_string("negative margin planted for store %s department %s "
-                                  "(cogs = %s x net_sales)", store, dept,
-                                  F.format_number(F.col("_multiple"), 2)))
-            .when(F.col("anomaly_type") == "margin_outlier",
-                  F.format_string("high margin planted for store %s department %s "
-                                  "(cogs = 5%% of net_sales)", store, dept))
-            .otherwise(F.format_string("duplicate row planted for store %s department %s",
-                                       store, dept)))
+    """The column a fault changed and how, from the values planted."""
+    kind = F.col("anomaly_type")
+    return (F.when(kind == "integrity_breach", F.concat(F.lit("net_sales: "), F.when(F.col("offset") > 0, "+").otherwise(""),
+                                                        F.col("offset").cast("string")))
+            .when(kind == "margin_outlier", F.concat(F.lit("cogs: net_sales * "), F.format_number("_multiple", 2)))
+            .when(kind == "missing_department", F.lit("rows: 1 -> 0"))
+            .otherwise(F.lit("rows: 1 -> 2")))
 
 
 def inject_faults(detail: DataFrame, summary: DataFrame, seed: int = DEFAULT_SEED,
@@ -201,11 +190,15 @@ def run_inject_integrity_breach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_inject_missing_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The current summary after removing the sampled missing-department targets."""
+    """The current summary after removing the sampled missing-department targets.
+
+    The remaining detail is stored beside it.
+    """
     detail, summary = _current(spark, root)
     targets = sample_fault_targets(detail).where(F.col("anomaly_type") == "missing_department")
-    _, new_summary = inject_missing_rows(detail, summary, targets)
-    return new_summary.select("date_key", "store_id", "gross_sales_total", "net_sales_total",
+    remaining, new_summary = inject_missing_rows(detail, summary, targets)
+    stored = store_outputs(spark, "missing-rows", summary=new_summary, detail=remaining)
+    return stored["summary"].select("date_key", "store_id", "gross_sales_total", "net_sales_total",
                               "transactions_total", "labor_cost", "labor_cost_pct")
 
 
@@ -225,10 +218,10 @@ def run_inject_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_inject_faults(spark: SparkSession, root: str) -> DataFrame:
-    """The fault log of a labelled faulty copy of the current detail and summary."""
+    """The fault log of a labelled faulty copy of the current detail and summary, stored beside it."""
     detail, summary = _current(spark, root)
-    _, _, log = inject_faults(detail, summary)
-    return log
+    faulty, new_summary, log = inject_faults(detail, summary)
+    return store_outputs(spark, "faults", log=log, detail=faulty, summary=new_summary)["log"]
 
 
 # ---------------------------------------------------------------------------------------------
@@ -274,7 +267,7 @@ SELECT date_key, store_id, department_id, c AS cogs,
        CASE WHEN NOT hit THEN gross_margin_pct WHEN net_sales = 0 THEN CAST(0 AS DECIMAL(18,4))
             ELSE CAST(round(CAST(net_sales - c AS DECIMAL(38,12)) / net_sales, 4) AS DECIMAL(18,4))
        END AS gross_margin_pct
-FROM (SELECT *, CASE WHEN hit THEN CAST(round(net_sales * CAST({_OUTLIER_FACTOR} AS DECIMAL(18,10)), 2)
+FROM (SELECT *, CASE WHEN hit THEN CAST(round(net_sales * CAST({_OUTLIER_FACTOR} AS DECIMAL(19,15)), 2)
                                         AS DECIMAL(18,2))
                      ELSE cogs END AS c FROM m)
 """

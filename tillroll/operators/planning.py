@@ -2,8 +2,7 @@
 
 The grid is, by definition, one row per date, store and department. It is generated from the
 store table's own partitions: each store row expands to its dates and then to the departments
-with generators, so building it needs no join and moves no data between executors. The
-department list travels inside the plan as a literal, after a check of its size. Factors
+by an equi-join on a few parts of the department list, whatever its length. Factors
 are a few hundred rows and join by broadcast on equality keys.
 """
 
@@ -22,34 +21,20 @@ from tillroll.sources.tables import read_table
 
 GRID_KEY = ["date_key", "store_id", "department_id"]
 
-# The most departments the grid expands each store-day into from a literal list.
-MAX_GRID_DEPARTMENTS = 10_000
+# Parts that the department list is dealt into; each store-day meets every part by an equi-join.
+DEPARTMENT_PARTS = 8
 
 
 def planning_grid(first_date, last_date, stores: DataFrame, departments: DataFrame) -> DataFrame:
     """One row per date in [first_date, last_date] x store x department, with attributes."""
-    dept = departments.select("department_id", "seasonal_profile", "base_margin_pct")
-    count = dept.count()
-    if count > MAX_GRID_DEPARTMENTS:
-        raise ValueError(f"{count} departments is more than the planning grid expands "
-                         f"({MAX_GRID_DEPARTMENTS})")
-    literal = F.array(*[
-        F.struct(F.lit(r["department_id"]).cast("bigint").alias("department_id"),
-                 F.lit(r["seasonal_profile"]).cast("string").alias("seasonal_profile"),
-                 F.lit(r["base_margin_pct"]).cast(dept.schema["base_margin_pct"].dataType)
-                 .alias("base_margin_pct"))
-        for r in dept.collect()])
-    per_store = stores.select(
+    dealt = departments.select(
+        "department_id", "seasonal_profile", "base_margin_pct",
+        F.pmod(F.xxhash64("department_id"), F.lit(DEPARTMENT_PARTS)).cast("int").alias("_part"))
+    store_days = stores.select(
         "store_id", "trade_area_profile", "base_daily_revenue",
         F.explode(F.sequence(F.lit(first_date), F.lit(last_date))).alias("date_key"))
-    if count == 0:
-        return per_store.select(
-            "date_key", "store_id", F.lit(None).cast("bigint").alias("department_id"),
-            "trade_area_profile", "base_daily_revenue",
-            F.lit(None).cast("string").alias("seasonal_profile"),
-            F.lit(None).cast(dept.schema["base_margin_pct"].dataType).alias("base_margin_pct")
-        ).where(F.lit(False))
-    return per_store.select("*", F.inline(literal)).select(
+    parts = F.explode(F.sequence(F.lit(0), F.lit(DEPARTMENT_PARTS - 1)))
+    return store_days.withColumn("_part", parts).join(checked_broadcast(dealt), "_part").select(
         "date_key", "store_id", "department_id", "trade_area_profile", "base_daily_revenue",
         "seasonal_profile", "base_margin_pct")
 

@@ -250,7 +250,7 @@ r AS (SELECT s.store_id, f.factor AS rate FROM stores s JOIN plan_factors f
       ON f.factor_kind = 'labor_rate' AND f.profile = s.trade_area_profile),
 l AS (SELECT ss.date_key, ss.store_id, ss.net_sales_total,
              CAST(round(ss.net_sales_total * CAST(r.rate * pow(1 + p.drift, year(ss.date_key) - p.base_year)
-                  AS DECIMAL(18,10)), 2) AS DECIMAL(18,2)) AS labor_cost
+                  AS DECIMAL(19,15)), 2) AS DECIMAL(18,2)) AS labor_cost
       FROM store_summary ss JOIN r USING (store_id), p)
 SELECT date_key, store_id, net_sales_total, labor_cost,
        CAST(CASE WHEN net_sales_total = 0 THEN 0

@@ -30,9 +30,14 @@ SELECT true AS written, count(*) AS row_count FROM stores
 """
 
 
+# Quotes, line breaks and outer blanks of a text come back as they were; empty is not null.
+EXACT_TEXT = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false", "emptyValue": '""', "lineSep": "\n"}
+
+
 def read_master_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A master table written by :func:`write_if_absent`, read with its declared schema."""
-    return spark.read.schema(schema(name)).option("header", True).csv(path)
+    return spark.read.schema(schema(name)).options(**EXACT_TEXT).csv(path)
 
 
 def write_if_absent(spark: SparkSession, df: DataFrame, path: str, name: str) -> tuple[bool, int]:
@@ -43,7 +48,7 @@ def write_if_absent(spark: SparkSession, df: DataFrame, path: str, name: str) ->
     existed = path_exists(spark, path)
     if not existed:
         ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in schema(name).fields])
-        ordered.coalesce(1).write.mode("ignore").option("header", True).csv(path)
+        ordered.write.mode("ignore").options(**EXACT_TEXT).csv(path)
     return (not existed), read_master_csv(spark, path, name).count()
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sinks.outputs import store_outputs
 from tillroll.sources.tables import read_table
 
 FRED_BODY = "struct<observations: array<struct<date: string, value: string>>>"
@@ -83,17 +84,17 @@ def flatten_bls_payloads(payloads: DataFrame, catalog: DataFrame) -> tuple[DataF
 
 
 def run_flatten_fred_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Observation rows of every landed FRED payload."""
-    rows, _ = flatten_fred_payloads(read_table(spark, root, "index_payloads"),
+    """Observation rows of every landed FRED payload; rejected payloads are stored beside them."""
+    rows, rejected = flatten_fred_payloads(read_table(spark, root, "index_payloads"),
                                     read_table(spark, root, "series_catalog"))
-    return rows
+    return store_outputs(spark, "fred-observations", rows=rows, rejected=rejected)["rows"]
 
 
 def run_flatten_bls_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Observation rows of every landed, succeeded BLS payload."""
-    rows, _ = flatten_bls_payloads(read_table(spark, root, "index_payloads"),
+    """Observation rows of every landed, succeeded BLS payload; rejected ones are stored beside them."""
+    rows, rejected = flatten_bls_payloads(read_table(spark, root, "index_payloads"),
                                    read_table(spark, root, "series_catalog"))
-    return rows
+    return store_outputs(spark, "bls-observations", rows=rows, rejected=rejected)["rows"]
 
 
 # ---------------------------------------------------------------------------------------------

@@ -29,11 +29,13 @@ def totals_dir(state_root: str) -> str:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, state_root: str) -> list:
-    """Merge one batch and refresh the totals of the dates it changed; returns those dates."""
+    """Merge one batch and refresh the totals of all its dates; returns those dates."""
     batch = batch.persist()
     try:
-        changed = merge_into_current(spark, batch, current_dir(state_root))
-        dates = sorted(r["date_key"] for r in changed.select("date_key").distinct().collect())
+        merge_into_current(spark, batch, current_dir(state_root))
+        # Every date of the batch, changed or not: a replay finds nothing to merge after a stop
+        # between the merge and the totals, but still has to write those.
+        dates = sorted(r["date_key"] for r in batch.select("date_key").distinct().collect())
         if dates:
             rows = read_current(spark, current_dir(state_root)) \
                 .where(F.col("date_key").isin([F.lit(d) for d in dates]))
