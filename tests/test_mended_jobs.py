@@ -68,3 +68,49 @@ def test_writer_tasks_follow_the_rows(spark):
     frame = spark.range(1)
     assert writer_tasks(frame, 3, 1) == 3
     assert writer_tasks(frame, 1000, 50, rows=10 ** 11) == 50_000
+
+
+def test_rows_after_a_commit_are_kept_as_late_rows(spark, tmp_path):
+    from tillroll.streaming.commits import commit_batch, late_counts
+
+    def batch(*days):
+        fields = schema("department_sales").fields
+        values = {"store_id": 1, "department_id": 7}
+        return spark.createDataFrame([tuple(
+            day if f.name == "date_key" else dt.datetime(2024, 6, loaded) if f.name == "loaded_at" else values.get(f.name)
+            for f in fields) for day, loaded in days], schema("department_sales"))
+
+    root, later = str(tmp_path), DAY + dt.timedelta(days=90)
+    steps = [batch((DAY, 1), (DAY, 1), (later, 1)), batch((DAY, 2), (later, 2)), batch((later, 3))]
+    assert commit_batch(spark, steps[0], 0, root) == [DAY]
+    for _ in range(2):  # The second time is a replay.
+        assert commit_batch(spark, steps[1], 1, root) == []
+    assert commit_batch(spark, steps[0], 0, root) == []
+    commit_batch(spark, steps[2], 2, root)
+    assert [tuple(r) for r in late_counts(spark, root).collect()] == [(DAY, 1)]
+    assert spark.read.parquet(f"{root}/department_sales").count() == 2
+    assert spark.read.parquet(f"{root}/staging").where(f"date_key = '{later}'").count() == 3
+
+
+def test_an_interrupted_daily_write_is_completed(spark, tmp_path, monkeypatch):
+    from tillroll.sinks import daily
+
+    target = str(tmp_path)
+    tables = {name: spark.createDataFrame([tuple(DAY if f.name == "date_key" else 1 if f.name.endswith("_id") else None for f in schema(name).fields)],
+                                          schema(name)) for name in daily.TABLES}
+    real = daily.write_by_date
+
+    def stops(rows, path, *args, **kwargs):
+        if path.endswith("department_sales"):
+            raise InterruptedError
+        real(rows, path, *args, **kwargs)
+
+    monkeypatch.setattr(daily, "write_by_date", stops)
+    try:
+        daily.write_daily_partitions(spark, tables, target)
+    except InterruptedError:
+        monkeypatch.setattr(daily, "write_by_date", real)
+    tables["anomaly_log"] = tables["anomaly_log"].limit(0)  # The second run finds no fault.
+    for written in (True, False):
+        row, = daily.write_daily_partitions(spark, tables, target).collect()
+        assert (row.written, row.detail_rows, row.summary_rows, row.log_rows) == (written, 1, 1, 0)
