@@ -114,3 +114,18 @@ def test_an_interrupted_daily_write_is_completed(spark, tmp_path, monkeypatch):
     for written in (True, False):
         row, = daily.write_daily_partitions(spark, tables, target).collect()
         assert (row.written, row.detail_rows, row.summary_rows, row.log_rows) == (written, 1, 1, 0)
+
+
+def test_a_merge_reads_only_the_dates_of_its_batch(spark, small, tmp_path, capsys):
+    from pyspark.sql import functions as F
+
+    from tillroll.sinks.current_table import merge_into_current, read_current
+
+    feed = read_table(spark, small, "department_sales")
+    days = [r.date_key for r in feed.select("date_key").distinct().sort("date_key").limit(3).collect()]
+    merge_into_current(spark, feed.where(F.col("date_key").isin(days)), str(tmp_path))
+    before = read_current(spark, str(tmp_path)).count()
+    assert merge_into_current(spark, feed.where(F.col("date_key") == days[0]), str(tmp_path)).count() == 0
+    assert read_current(spark, str(tmp_path)).count() == before
+    read_current(spark, str(tmp_path)).where(F.col("date_key").isin([F.lit(days[0])])).explain("formatted")
+    assert "PartitionFilters: [isnotnull(date_key" in capsys.readouterr().out

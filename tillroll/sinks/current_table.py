@@ -50,8 +50,8 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, target: str) -> Da
         # The new table is exactly the merged rows; scanning it back avoids redoing the reduction.
         return read_current(spark, target)
     existing = read_current(spark, target)
-    touched = batch.select("date_key").distinct()
-    old = existing.join(touched, "date_key", "left_semi")
+    # A literal list of dates prunes the table's partitions; a join would scan them all.
+    old = existing.where(F.col("date_key").isin([F.lit(d) for d in sizes if d is not None]))
     merged_all = current_detail(old.unionByName(batch))
     differing = merged_all.exceptAll(old).select("date_key") \
         .unionByName(old.exceptAll(merged_all).select("date_key")).distinct()
