@@ -13,6 +13,9 @@ for, few shingles differ, and fewer groups than there are. This loses no pair. T
 2. Leaves that share a group are compared by their boxes, then the documents in them by their points. Pairs that
    survive are verified with all shingles.
 
+Texts that resemble each other, but not enough, share many groups and stay in leaves of their own. So that they make
+no rows by the pair, the joins themselves compare the parities of the counts, a few machine words for each side.
+
 Copies of one text are one point throughout, and pairs within a leaf are never made.
 """
 
@@ -35,6 +38,8 @@ SHINGLE_WORDS = 5
 #: Documents link when 100 * intersection >= 80 * union; all bounds below follow from this.
 SIMILARITY = 80
 COORDINATES = 256
+#: Machine words that hold the parities of finer groups, one bit for each group.
+PARITY_WORDS = 8
 #: A shingle this frequent among a task's documents (one in so many) goes into groups of its own, used last.
 FREQUENT_SHARE = 500
 #: In the first round, texts of each group that others are compared with, and how many of them each text tries.
@@ -180,11 +185,15 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.bincount(row, minlength=block.rows)
             edges = np.searchsorted(row, np.arange(block.rows + 1))
             counts = np.bincount(row * COORDINATES + (shingle >> np.uint64(56)).astype(np.int64), minlength=block.rows * COORDINATES)
+            bits = 64 * PARITY_WORDS
+            odd = np.bincount(row * bits + (shingle % np.uint64(bits)).astype(np.int64), minlength=block.rows * bits) % 2
+            parity = np.packbits(odd.astype(bool)).view(np.int64)
             yield pa.record_batch(
                 [signed(set_digests(row, shingle, sizes)), pa.array(sizes),
                  pa.FixedSizeListArray.from_arrays(pa.array(counts.astype(np.int32)), COORDINATES).cast(pa.list_(pa.int32())),
+                 pa.FixedSizeListArray.from_arrays(pa.array(parity), PARITY_WORDS).cast(pa.list_(pa.int64())),
                  pa.array([shingle[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())],
-                ["node", "size", "point", "shingles"])
+                ["node", "size", "point", "parity", "shingles"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,6 +212,18 @@ def _may_link(size_a: Column, point_a: Column, size_b: Column, point_b: Column)
     return overlap * (100 + SIMILARITY) >= (size_a + size_b) * SIMILARITY
 
 
+def _few_differences(one: str, other: str) -> Column:
+    """Can two sets, or any two of two leaves, differ in as few shingles as similar sets of these sizes do?
+
+    A group whose parity differs holds a shingle that only one of the sets has. ``odd`` and ``even`` mark the groups
+    that are so in all sets of a leaf.
+    """
+    column = lambda side, name, word: F.col(f"{side}{name}")[word]
+    differences = sum((F.bit_count(column(one, "odd", i).bitwiseAND(column(other, "even", i)))
+                       + F.bit_count(column(one, "even", i).bitwiseAND(column(other, "odd", i))) for i in range(PARITY_WORDS)), F.lit(0))
+    return differences * (100 + SIMILARITY) <= (F.col(f"{one}most") + F.col(f"{other}most")) * (100 - SIMILARITY)
+
+
 def _verified(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that are similar: first by their points, then by all shingles."""
     side = lambda name, *columns: points.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
@@ -238,7 +259,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     holders = members.join(named, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     holders = checked_broadcast(holders.withColumnRenamed("doc_id", "holder"))
     points = _stored(texts.join(holders, texts["doc_id"].eqNullSafe(holders["holder"]), "left_semi").select("text")
-                     .mapInArrow(_points, "node long, size long, point array<int>, shingles binary").dropDuplicates(["node"]), "points")
+                     .mapInArrow(_points, "node long, size long, point array<int>, parity array<long>, shingles binary").dropDuplicates(["node"]), "points")
 
     # The text that copies were made from shares more groups than any copy, so it comes first here.
     central = listed.join(listed.groupBy("node").agg(F.count("*").alias("groups")), "node")
@@ -250,17 +271,32 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = _stored(_verified(closest.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), points), "first-links")
     leaves = connected_components(links)
 
-    placed = listed.select("key", "node").join(leaves, "node", "left").select("key", "node", F.coalesce("component", "node").alias("leaf"))
-    boxes = (points.select("node", "size", "point").join(leaves, "node", "left").groupBy(F.coalesce("component", "node").alias("leaf"))
-             .agg(F.min("size").alias("size"), F.array(*[F.max(F.col("point")[i]) for i in range(COORDINATES)]).alias("point")))
-    met = lambda *columns: (placed.select("key", *columns).distinct(), placed.select("key", *[F.col(c).alias(f"other_{c}") for c in columns]).distinct())
-    one, other = met("leaf")
-    pairs_of_leaves = one.join(other, "key").where("leaf < other_leaf").select("leaf", "other_leaf").distinct()
-    other_boxes = boxes.select(*[F.col(c).alias(f"other_{c}") for c in boxes.columns])
-    near_leaves = pairs_of_leaves.join(boxes, "leaf").join(other_boxes, "other_leaf").where(
-        _may_link(F.col("size"), F.col("point"), F.col("other_size"), F.col("other_point"))).select("leaf", "other_leaf")
-    one, other = met("leaf", "node")
-    pairs = (one.join(near_leaves, "leaf").join(other, ["key", "other_leaf"])
+    leaf = F.coalesce("component", "node").alias("leaf")
+    placed = listed.join(leaves, "node", "left").select("key", "node", leaf)
+    placed = placed.select("*", F.min("leaf").over(same).alias("first"), F.max("leaf").over(same).alias("last"))
+    placed = _stored(placed.where("first < last").select("key", "node", "leaf"), "groups-of-several-leaves")
+    words = range(PARITY_WORDS)
+    inverse = lambda word: F.bitwise_not(F.col("parity")[word])
+    boxes = _stored(
+        points.join(leaves, "node", "left").groupBy(leaf)
+        .agg(F.count("*").alias("nodes"), F.min("size").alias("size"), F.max("size").alias("most"),
+             F.array(*[F.max(F.col("point")[i]) for i in range(COORDINATES)]).alias("point"),
+             F.array(*[F.bit_and(F.col("parity")[i]) for i in words]).alias("odd"),
+             F.array(*[F.bit_and(inverse(i)) for i in words]).alias("even")), "leaves")
+    other = lambda frame, *same_name: frame.select(*same_name, *[F.col(c).alias(f"other_{c}") for c in frame.columns if c not in same_name])
+
+    met = placed.select("key", "leaf").distinct().join(boxes.select("leaf", "most", "odd", "even"), "leaf")
+    pairs_of_leaves = (met.join(other(met, "key"), "key").where((F.col("leaf") < F.col("other_leaf")) & _few_differences("", "other_"))
+                       .select("leaf", "other_leaf").distinct())
+    bounds = boxes.select("leaf", "nodes", "size", "point")
+    smaller = F.col("nodes") <= F.col("other_nodes")  # Its nodes are the ones to be listed for each partner.
+    near_leaves = pairs_of_leaves.join(bounds, "leaf").join(other(bounds), "other_leaf").where(
+        _may_link(F.col("size"), F.col("point"), F.col("other_size"), F.col("other_point"))).select(
+        F.when(smaller, F.col("leaf")).otherwise(F.col("other_leaf")).alias("leaf"),
+        F.when(smaller, F.col("other_leaf")).otherwise(F.col("leaf")).alias("other_leaf"))
+    marked = placed.join(points.select("node", F.col("size").alias("most"), F.col("parity").alias("odd"),
+                                       F.array(*[inverse(i) for i in words]).alias("even")), "node")
+    pairs = (marked.join(near_leaves, "leaf").join(other(marked, "key"), ["key", "other_leaf"]).where(_few_differences("", "other_"))
              .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
     components = connected_components(links.union(_verified(pairs, points)))
 
