@@ -58,6 +58,21 @@ def test_components_equal_brute_force(spark):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got.collect()) == expected(rows)
 
 
+def test_a_large_group_of_texts_that_are_hardly_similar(spark):
+    """Copies of one invented text, each changed on its own: some link with the others, many with none."""
+    r = random.Random(8)
+    base, rows = [f"w{i}" for i in range(150)], []
+    for doc_id in range(120):
+        text = list(base)
+        for place in r.sample(range(len(text)), r.randrange(1, 9)):
+            text[place] = f"x{r.randrange(10 ** 6)}"
+        rows.append((doc_id, " ".join(text)))
+    wanted = expected(rows)
+    assert 10 < len({component for _, _, component in wanted}) < 110
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got.collect()) == wanted
+
+
 def test_one_of_each_class_stays(spark):
     rows = [(3, "a b c d e f"), (5, "A b c d e f"), (5, "A b c d e f"), (4, "other"), (None, "x"), (6, None)]
     frame = spark.createDataFrame([(*row, "n") for row in rows], "doc_id long, text string, copy_id string")
