@@ -6,7 +6,6 @@ from math import isclose, log10
 
 from pyspark.sql import functions as F
 
-from tillroll.llm import language_model
 from tillroll.llm.language_model import score_documents
 
 END = "</end>"
@@ -29,23 +28,20 @@ def made_up(n):
     return rows + [(n, None), (n + 1, ""), (n + 2, "é " * 70_000), (None, "w1 w2"), (3, rows[3][1]), (3, rows[3][1])]
 
 
-def test_scores_equal_plain_counting(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT_SHARE", 400)
+def test_scores_equal_plain_counting(spark):
     rows = made_up(400)
     frame = spark.createDataFrame([(*row, True, 5) for row in rows], "doc_id long, text string, training boolean, block int").repartition(3)
     got = score_documents(frame, F.col("doc_id") % 5 != 0).collect()
     training = [words(t) for i, t in rows if i is not None and i % 5]
     single, pairs = Counter(w for t in training for w in t), Counter(p for t in training for p in zip(t, t[1:]))
     n, scale = single.total(), single.total() + 0.1 * (len(single) + 1)
-    often = {w for w, c in single.items() if c * 400 >= n}
-    kept = Counter({p: c for p, c in pairs.items() if p[0] in often and p[1] in often})
-    backoff = {h: 1 - sum(max(c - 0.75, 0) for (a, _), c in kept.items() if a == h) / single[h] for h in often}
+    backoff = {h: 1 - sum(max(c - 0.75, 0) for (a, _), c in pairs.items() if a == h) / single[h] for h in single if h != END}
 
     def probability(before, word):
         alone = (single[word] + 0.1) / scale
-        return max(kept[before, word] - 0.75, 0) / single[before] + backoff[before] * alone if before in often else alone
+        return max(pairs[before, word] - 0.75, 0) / single[before] + backoff[before] * alone if before in backoff else alone
 
-    for h in list(often)[:5]:
+    for h in list(backoff)[:5]:
         assert isclose(sum(probability(h, w) for w in single) + backoff[h] * 0.1 / scale, 1)
     expected = []
     for i, text in rows:
@@ -59,6 +55,16 @@ def test_scores_equal_plain_counting(spark, monkeypatch):
     assert sum(r[6] for r in held) > 0.8 * sum(r[5] for r in held)
 
 
+def test_rare_words_are_contexts(spark):
+    """Two words seen twice among 100,000 others, in blocks of their own, still make a pair."""
+    common = "the " * 1000
+    rows = [(i, common) for i in range(100)] + [(100, "rare pair"), (101, "rare pair"), (102, "pair rare")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r for r in score_documents(frame, F.col("doc_id") != 102).collect()}
+    assert got[100].score == got[101].score > got[100].base_score + 5
+    assert got[102].score < got[100].score - 5
+
+
 def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert [(r.n_tokens, r.n_known, r.base_score, r.score) for r in score_documents(frame, F.lit(False)).sort("doc_id").collect()] == [(3, 0, 0, 0), (1, 0, 0, 0)]

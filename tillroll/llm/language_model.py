@@ -1,14 +1,14 @@
 """Scoring texts by a smoothed bigram model, as a weighted automaton with failure arcs.
 
-The automaton has a state for every frequent word, and one without context. An arc from a word's state carries
-the log-probability of the word that follows. Where a state has no arc for a word, its failure arc leads to the
-state without context and costs the state's backoff weight. One pass over a text from left to right carries the
-state along and adds up what it passes.
-
-The vocabulary grows with the corpus, so no task gets it whole. Documents are dealt into blocks of bounded size;
-each block is sent the counts of its own words and word pairs, and builds just the part of the automaton that
-its texts can reach. Pairs are counted among words with at least one in ``FREQUENT_SHARE`` of all tokens, of which
-there can be no more than that number.
+The automaton has a state for every word of the training texts, and one without context. An arc from a word's state
+carries the log-probability of the word that follows. Where a state has no arc for a word, its failure arc leads to
+the state without context and costs the state's backoff weight. After each word the automaton is in that word's
+state, so all steps of a text can be looked up at once.
+
+Words and pairs grow with the corpus, so no task gets them all. Documents are dealt into blocks; each block is sent
+the counts of its own words and word pairs, and builds just the part of the automaton that its texts can reach.
+Between blocks, counts travel as packed arrays, dealt into buckets by hash. A pair that no other block has needs no
+way back: its block can count it alone.
 """
 
 from __future__ import annotations
@@ -18,20 +18,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.text_bytes import TextBlock, hash_spans, mix, signed, text_blocks
+from tillroll.llm.text_bytes import TextBlock, hash_spans, mix, text_blocks
 from tillroll.session import new_work_dir
 
-FREQUENT_SHARE = 1 << 15
 ADDED = 0.1
 DISCOUNT = 0.75
 #: Documents of a block: 2 ** 13 texts of some kilobytes.
 BLOCK_BITS = 13
 
 _END = mix(np.array([977], np.uint64))[0]
-_PAIR = np.int64(1 << 20)
+#: What a packed row holds: counts of words, followers of words, or counts of pairs.
+_WORDS, _FOLLOWERS, _PAIRS = range(3)
+_PACKED = "to long, block long, kind int, keys binary, counts binary, contexts binary"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -47,110 +48,138 @@ def tokens_of(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hash_spans(block.lowered, starts, ends), at, _END), np.insert(row, at, rows)
 
 
-def _count(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[pa.RecordBatch]:
-    """Training occurrences of each key in each block of documents; keys seen in held-out texts only count 0."""
-    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+def _pair_keys(tokens: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each two neighbouring words of one text, and the place of the first of them."""
+    first = np.flatnonzero(row[1:] == row[:-1])
+    return mix(tokens[first] * np.uint64(3) + tokens[first + 1]), first
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return keys, np.bincount(place, np.concatenate([c for _, c in parts]), len(keys)).astype(np.int64)
 
-    def rows(number: int) -> pa.RecordBatch:
-        keys, counts = merged(held.pop(number))
-        return pa.record_batch([pa.array(np.full(len(keys), number)), pa.array(keys), pa.array(counts)], ["block", "key", "count"])
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Even ranges of the hashes, so sorted hashes have sorted buckets."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
+
+def _packed(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of ``_PACKED``; the arrays become bytes."""
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.record_batch([pa.array([x.tobytes() if isinstance(x, np.ndarray) else x for x in column], kind) for column, kind in zip(columns, kinds)],
+                           ["to", "block", "kind", "keys", "counts", "contexts"])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _cells(bucket: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each bucket that occurs in a sorted array, and where."""
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else []
+    for a, b in zip(edges, edges[1:]):
+        yield int(bucket[a]), slice(a, b)
+
+
+def _count(batches: Iterator[pa.RecordBatch], kind: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Training occurrences of each word or pair in each block; those seen in held-out texts only count 0."""
+    spread = 1 << (buckets.bit_length() // 2)  # A word's pairs go to so many buckets, else a common word would fill one.
+
+    def rows(number: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, contexts, training = (np.concatenate(x) for x in zip(*parts))
+        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        counts = np.bincount(place, training, len(keys)).astype(np.int64)
+        if kind == _WORDS:
+            return _packed([(to, number, kind, keys[at], counts[at], None) for to, at in _cells(_bucket(keys, buckets))])
+        contexts = contexts[first]
+        bucket = _bucket(contexts, -(-buckets // spread)) * spread + _bucket(keys, spread)
+        order = np.lexsort((contexts, bucket))  # Equal contexts side by side are compressed well.
+        keys, counts, contexts = keys[order], counts[order], contexts[order]
+        return _packed([(to, number, kind, keys[at], counts[at], contexts[at]) for to, at in _cells(bucket[order])])
+
+    current, parts = None, []
     for batch in batches:
         numbers, training = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-        for block in text_blocks(batch.column(2)):
-            tokens, row = tokens_of(block)
-            keys, row = keys_of(tokens, row)
-            own = numbers[block.first_row:block.first_row + block.rows]
-            for number in np.unique(own):
-                chosen = own[row] == number
-                parts = held.setdefault(int(number), [])
-                parts.append((keys[chosen], training[block.first_row + row[chosen]].astype(float)))
-                if len(parts) == 8:
-                    held[int(number)] = [merged(parts)]
-        for number in [n for n in held if n != numbers[-1]] if len(numbers) else []:
-            yield rows(number)
-    for number in list(held):
-        yield rows(number)
-
-
-def _words(tokens: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return tokens.view(np.int64), row
-
-
-def _frequent_index(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Place of each token among the (sorted) frequent words, or -1."""
-    if not len(frequent):
-        return np.full(len(tokens), -1)
-    place = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-    return np.where(frequent[place] == tokens, place, -1)
-
-
-def _pairs(tokens: np.ndarray, row: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbouring frequent words of one text, as one number."""
-    place = _frequent_index(tokens, frequent)
-    follows = (row[1:] == row[:-1]) & (place[1:] >= 0) & (place[:-1] >= 0)
-    return place[:-1][follows] * _PAIR + place[1:][follows], row[1:][follows]
-
-
-def _totals(blocks: DataFrame, keys_of) -> DataFrame:
-    """block, key, count here, total over all blocks, and whether this row is the first of its key."""
-    counts = blocks.select("block", "training", "text").mapInArrow(partial(_count, keys_of=keys_of), "block long, key long, count long")
-    same = Window.partitionBy("key")
-    numbered = counts.withColumn("id", F.monotonically_increasing_id())
-    path = new_work_dir(blocks.sparkSession, "token-counts")
-    (numbered.select("block", "key", "count", F.sum("count").over(same).alias("total"), (F.min("id").over(same) == F.col("id")).alias("first"))
-     .write.option("compression", "zstd").parquet(path))
-    return blocks.sparkSession.read.parquet(path)
-
-
-class BackoffAutomaton:
-    """States are numbers of frequent words; -1 is the state without context."""
-
-    def __init__(self, arcs: dict[int, float], backoff: list[float]):
-        self.arcs = arcs
-        self.backoff = [*backoff, 0.0]  # The last one belongs to state -1.
-
-    def score(self, places: list[int], alone: list[float]) -> float:
-        """Log-probability of a text, from the places of its words among the frequent ones and their scores alone."""
-        arcs, backoff, width = self.arcs, self.backoff, int(_PAIR)
-        total, state = 0.0, -1
-        for place, without in zip(places, alone):
-            weight = arcs.get(state * width + place) if state >= 0 <= place else None
-            total += backoff[state] + without if weight is None else weight
-            state = place
-        return total
-
-
-def _score_block(texts: pa.Table, model: pa.Table, frequent: np.ndarray, totals: np.ndarray, backoff: np.ndarray,
-                 train_tokens: int, vocabulary: int) -> pa.Table:
-    pair = model["pair"].to_numpy(zero_copy_only=False)
-    keys, counts = model["key"].to_numpy(), model["total"].to_numpy()
-    order = np.argsort(keys[~pair])
-    known, known_counts = keys[~pair][order], counts[~pair][order]
+        edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
+        for a, b in zip(edges, edges[1:]):
+            if a == b:
+                continue
+            if parts and numbers[a] != current:
+                yield rows(current, parts)
+                parts = []
+            current = int(numbers[a])
+            for block in text_blocks(batch.column(2).slice(a, b - a)):
+                tokens, row = tokens_of(block)
+                keys, first = (tokens, np.arange(len(tokens))) if kind == _WORDS else _pair_keys(tokens, row)
+                parts.append((keys, tokens[first], training[a + block.first_row + row[first]]))
+    if parts:
+        yield rows(current, parts)
+
+
+def _pair_totals(cells: pa.Table, buckets: int) -> pa.Table:
+    """To each block the totals of pairs that others have, too; to each bucket of words how many different words follow."""
+    keys, counts, contexts = _unpacked(cells["keys"], np.uint64), _unpacked(cells["counts"], np.int64), _unpacked(cells["contexts"], np.uint64)
+    found, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    totals = np.bincount(place, counts, len(found)).astype(np.int64)
+    words, followers = np.unique(contexts[first[totals > 0]], return_counts=True)
+    rows = [(to, None, _FOLLOWERS, words[at], followers[at].astype(np.int64), None) for to, at in _cells(_bucket(words, buckets))]
+    totals, start = totals[place], 0
+    for number, data in zip(cells["block"].to_pylist(), cells["keys"]):
+        at = slice(start, start := start + len(data.as_buffer()) // 8)
+        shared = totals[at] != counts[at]
+        rows.append((number, number, _PAIRS, keys[at][shared], totals[at][shared], None))
+    return pa.Table.from_batches([_packed(rows)])
+
+
+def _word_totals(cells: pa.Table) -> pa.Table:
+    """To each block the totals of its words and how many different words follow them; one row without a block sums up the bucket."""
+    kinds = cells["kind"].to_numpy()
+    own, other = cells.filter(pa.array(kinds == _WORDS)), cells.filter(pa.array(kinds == _FOLLOWERS))
+    keys = _unpacked(own["keys"], np.uint64)
+    found, place = np.unique(keys, return_inverse=True)
+    totals = np.bincount(place, _unpacked(own["counts"], np.int64), len(found)).astype(np.int64)
+    followers = np.bincount(np.searchsorted(found, _unpacked(other["keys"], np.uint64)), _unpacked(other["counts"], np.int64), len(found)).astype(np.int64)
+    rows, start = [(int(totals.sum()), None, int((totals > 0).sum()), None, None, None)], 0
+    for number, data in zip(own["block"].to_pylist(), own["keys"]):
+        at = place[start:(start := start + len(data.as_buffer()) // 8)]
+        rows.append((number, number, _WORDS, found[at], totals[at], followers[at]))
+    return pa.Table.from_batches([_packed(rows)])
+
+
+def _score_block(texts: pa.Table, model: pa.Table, train_tokens: int, vocabulary: int) -> pa.Table:
+    kinds = model["kind"].to_numpy()
+    words, pairs = model.filter(pa.array(kinds == _WORDS)), model.filter(pa.array(kinds == _PAIRS))
+    known, order = np.unique(_unpacked(words["keys"], np.uint64), return_index=True)
+    known_counts, followers = _unpacked(words["counts"], np.int64)[order], _unpacked(words["contexts"], np.int64)[order]
     scale = train_tokens + ADDED * (vocabulary + 1)
-    context, follower = keys[pair] // _PAIR, keys[pair] % _PAIR
-    weights = np.maximum(counts[pair] - DISCOUNT, 0) / totals[context] + backoff[context] * (totals[follower] + ADDED) / scale
-    automaton = BackoffAutomaton(dict(zip(keys[pair].tolist(), np.log10(weights).tolist())), np.log10(backoff).tolist())
-    columns: dict[str, list] = {name: [] for name in ("n_tokens", "n_known", "base_score", "score")}
+
+    parts, done = [], 0
     for chunk in texts["text"].chunks:
         for block in text_blocks(chunk):
             tokens, row = tokens_of(block)
-            found = known_counts[np.searchsorted(known, tokens.view(np.int64))]
-            alone = np.log10((found + ADDED) / scale)
-            place = _frequent_index(tokens, frequent)
-            edges = np.searchsorted(row, np.arange(block.rows + 1))
-            columns["n_tokens"].append(np.diff(edges))
-            columns["n_known"].append(np.add.reduceat(found > 0, edges[:-1], dtype=np.int64))
-            columns["base_score"].append(np.add.reduceat(alone, edges[:-1]))
-            places, scores = place.tolist(), alone.tolist()
-            columns["score"].append([automaton.score(places[a:b], scores[a:b]) for a, b in zip(edges, edges[1:])])
-    values = {name: np.concatenate(parts) for name, parts in columns.items()}
-    return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": values["n_tokens"], "n_known": values["n_known"],
-                     "train_tokens": pa.array(np.full(len(texts), train_tokens)), "base_score": values["base_score"], "score": values["score"]})
+            parts.append((tokens, row + done))
+            done += block.rows
+    tokens, row = (np.concatenate(x) for x in zip(*parts))
+    keys, first = _pair_keys(tokens, row)
+    arcs, arc = np.unique(keys, return_inverse=True)
+    training = ~texts["held_out"].to_numpy()
+    arc_counts = np.bincount(arc, training[row[first]], len(arcs))
+    arc_counts[np.searchsorted(arcs, _unpacked(pairs["keys"], np.uint64))] = _unpacked(pairs["counts"], np.int64)
+
+    word = np.searchsorted(known, tokens)
+    found = known_counts[word]
+    alone = (found + ADDED) / scale
+    chance = alone.copy()
+    seen = found[first] > 0  # Other words have no state of their own.
+    state, first = word[first[seen]], first[seen]
+    chance[first + 1] = (np.maximum(arc_counts[arc[seen]] - DISCOUNT, 0) + DISCOUNT * followers[state] * alone[first + 1]) / known_counts[state]
+    edges = np.searchsorted(row, np.arange(len(texts)))
+    return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": np.bincount(row, minlength=len(texts)),
+                     "n_known": np.add.reduceat(found > 0, edges, dtype=np.int64), "train_tokens": np.full(len(texts), train_tokens),
+                     "base_score": np.add.reduceat(np.log10(alone), edges), "score": np.add.reduceat(np.log10(chance), edges)})
+
+
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    path = new_work_dir(frame.sparkSession, name)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def score_documents(documents: DataFrame, training: Column) -> DataFrame:
@@ -162,28 +191,20 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     ``base_score`` is the log10-probability of the text without context, ``score`` that of the whole model.
     Repeated rows are learned from and scored each. Without any training text every token scores alike.
     """
-    spark = documents.sparkSession
-    path = new_work_dir(spark, "scored-blocks")
-    (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"),
-                      F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block"))
-     .write.option("compression", "zstd").parquet(path))
-    blocks = spark.read.parquet(path)
-
-    words = _totals(blocks, _words)
-    size = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count(F.when(F.col("first") & (F.col("total") > 0), 1)).alias("kinds")).first()
-    often = words.where(F.col("first") & (F.col("total") > 0) & (F.col("total") * FREQUENT_SHARE >= size.tokens)).select("key", "total").toPandas()
-    frequent = often["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(frequent)
-    frequent, totals = frequent[order], often["total"].to_numpy(np.int64)[order]
-
-    pairs = _totals(blocks, partial(_pairs, frequent=frequent)).where("total > 0")
-    seen = pairs.where("first").groupBy(F.floor(F.col("key") / int(_PAIR)).alias("context")).agg(
-        F.sum(F.greatest(F.col("total") - DISCOUNT, F.lit(0.0))).alias("seen")).toPandas()
-    backoff = np.ones(len(frequent))
-    backoff[seen["context"].to_numpy(np.int64)] -= seen["seen"].to_numpy(float) / totals[seen["context"].to_numpy(np.int64)]
-
-    model = words.select("block", F.lit(False).alias("pair"), "key", "total").union(pairs.select("block", F.lit(True), "key", "total"))
-    score = partial(_score_block, frequent=frequent, totals=totals, backoff=np.maximum(backoff, 1e-12), train_tokens=int(size.tokens), vocabulary=size.kinds)
+    blocks = _stored(documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"),
+        F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")), "scored-blocks")
+    buckets = max(1, blocks.select("block").distinct().count())
+
+    def counted(kind: int) -> DataFrame:
+        return blocks.select("block", "training", "text").mapInArrow(partial(_count, kind=kind, buckets=buckets), _PACKED)
+
+    pairs = _stored(counted(_PAIRS).groupBy("to").applyInArrow(lambda cells: _pair_totals(cells, buckets), _PACKED), "pair-counts")
+    words = _stored(counted(_WORDS).union(pairs.where(F.col("kind") == _FOLLOWERS)).groupBy("to").applyInArrow(_word_totals, _PACKED), "word-counts")
+    size = words.where("block is null").agg(F.coalesce(F.sum("to"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("kind"), F.lit(0)).alias("kinds")).first()
+
+    model = words.where("block is not null").union(pairs.where(F.col("kind") == _PAIRS)).drop("to")
+    score = partial(_score_block, train_tokens=size.tokens, vocabulary=size.kinds)
     texts = blocks.select("block", "doc_id", (~F.col("training")).alias("held_out"), "text")
     return texts.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
         lambda texts, model: score(texts, model), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
