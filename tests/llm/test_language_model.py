@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from math import isclose, log10
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tillroll.llm import language_model
 from tillroll.llm.language_model import score_documents
 
 END = "</end>"
@@ -65,6 +67,24 @@ def test_rare_words_are_contexts(spark):
     assert got[102].score < got[100].score - 5
 
 
+def test_long_texts_close_their_block_early(spark, monkeypatch):
+    """Six texts of 4 KB in a row and blocks of 10 KB: three texts each, and the scores do not depend on it."""
+    frame = spark.createDataFrame([(i, "word " * 800) for i in range(6)], "doc_id long, text string").coalesce(1)
+    whole = sorted(score_documents(frame, F.lit(True)).collect())
+    seen, score = spark.sparkContext.accumulator(0), language_model._score_block
+
+    def counted(texts: pa.Table, *rest, **more) -> pa.Table:
+        assert texts["text"].nbytes < 15_000
+        seen.add(1)
+        return score(texts, *rest, **more)
+
+    monkeypatch.setattr(language_model, "DEALT_BYTES", 10_000)
+    monkeypatch.setattr(language_model, "_score_block", counted)
+    parts = sorted(score_documents(frame, F.lit(True)).collect())
+    assert seen.value == 2
+    assert all(a[:5] == b[:5] and isclose(a.score, b.score, rel_tol=1e-9) for a, b in zip(whole, parts, strict=True))
+
+
 def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert [(r.n_tokens, r.n_known, r.base_score, r.score) for r in score_documents(frame, F.lit(False)).sort("doc_id").collect()] == [(3, 0, 0, 0), (1, 0, 0, 0)]

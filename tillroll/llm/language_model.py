@@ -5,7 +5,7 @@ carries the log-probability of the word that follows. Where a state has no arc f
 the state without context and costs the state's backoff weight. After each word the automaton is in that word's
 state, so all steps of a text can be looked up at once.
 
-Words and pairs grow with the corpus, so no task gets them all. Documents are dealt into blocks; each block is sent
+Words and pairs grow with the corpus, so no task gets them all. Documents are dealt into blocks of bounded size; each block is sent
 the counts of its own words and word pairs, and builds just the part of the automaton that its texts can reach.
 Between blocks, counts travel as packed arrays, dealt into buckets by hash. A pair that no other block has needs no
 way back: its block can count it alone.
@@ -18,6 +18,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from tillroll.session import new_work_dir
 
 ADDED = 0.1
 DISCOUNT = 0.75
-#: Documents of a block: 2 ** 13 texts of some kilobytes.
-BLOCK_BITS = 13
+#: Bytes of text after which a block of documents is closed; a longer text ends its block.
+DEALT_BYTES = 1 << 24
 
 _END = mix(np.array([977], np.uint64))[0]
 #: What a packed row holds: counts of words, followers of words, or counts of pairs.
@@ -48,6 +50,19 @@ def tokens_of(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hash_spans(block.lowered, starts, ends), at, _END), np.insert(row, at, rows)
 
 
+def _numbered(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows and the number of their block, which no other task gives."""
+    number, room = TaskContext.get().partitionId() << 32, most_bytes
+    for batch in batches:
+        numbers = []
+        for length in pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist():
+            numbers.append(number)
+            room -= length + 1  # Empty texts have an end to count, too.
+            if room <= 0:
+                number, room = number + 1, most_bytes
+        yield batch.append_column("block", pa.array(numbers, pa.int64()))
+
+
 def _pair_keys(tokens: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each two neighbouring words of one text, and the place of the first of them."""
     first = np.flatnonzero(row[1:] == row[:-1])
@@ -191,9 +206,9 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     ``base_score`` is the log10-probability of the text without context, ``score`` that of the whole model.
     Repeated rows are learned from and scored each. Without any training text every token scores alike.
     """
-    blocks = _stored(documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"),
-        F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")), "scored-blocks")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    most_bytes = DEALT_BYTES
+    blocks = _stored(rows.mapInArrow(lambda batches: _numbered(batches, most_bytes), "doc_id long, text string, training boolean, block long"), "scored-blocks")
     buckets = max(1, blocks.select("block").distinct().count())
 
     def counted(kind: int) -> DataFrame:
