@@ -55,3 +55,17 @@ def test_repeats_are_found_and_cut(spark):
     assert after[200] == after[201] == after[203] == "" and after[202] is None
     assert all(after[i] == texts[i] for i in (*range(60), 100, 204))
     assert find_repeated_passages(frame.limit(0)).count() == 0
+
+
+def test_no_passage_of_more_than_fifty_words_is_missed(spark):
+    r = random.Random(4)
+    passages = [words(r, 51 + i % 10) for i in range(600)]
+    rows = [(copy * 1000 + i, f"{words(r, 30)} {passage} {words(r, 30)}") for copy in (0, 1) for i, passage in enumerate(passages)]
+    found = find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.kept_doc_id) for row in found} == {(1000 + i, i) for i in range(600)}
+
+
+def test_a_repeated_word_is_cut_into_few_equal_chunks():
+    for word in ("a", "ha ", "tra la la "):
+        found = digests(word * 5000)
+        assert len(found) <= len(word) * 5000 / 16 + 10 and len(set(found)) <= 10

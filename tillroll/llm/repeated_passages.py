@@ -1,8 +1,11 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
-A gear hash rolls over the last 16 bytes of a text. Where its upper bits are zero the text is cut, so equal
-passages are cut alike wherever they stand, and an insertion moves no cut but those next to it. A chunk whose
-digest also occurs in a document with a smaller id is a repeat. Neighbouring repeats make a passage.
+A gear hash rolls over the last 16 bytes of a text. The text is cut at the least hash of every 48 in a row, so equal
+passages are cut alike wherever they stand, and an insertion moves no cut but those next to it. A chunk that, with
+the 16 bytes before it, also occurs in a document with a smaller id is a repeat. Neighbouring repeats make a passage.
+
+The first cut of a passage that its surroundings cannot move lies in its first 64 bytes, the last one in its last 48.
+What lies between is always found, so no repeat of 212 bytes or more is missed, unless it repeats itself inside.
 """
 
 from __future__ import annotations
@@ -17,10 +20,11 @@ from pyspark.sql import functions as F
 from tillroll.llm.text_bytes import TextBlock, hash_spans, mix, signed, text_blocks
 
 WINDOW_BYTES = 16
-#: A cut for every 2 ** 5 bytes, on average, but none this close behind another.
-CUT_BITS = 5
+#: Of so many hashes in a row, the least one makes a cut; chunks are no longer than this, and half as long on average.
+CUT_WINDOW = 48
+#: Chunks of a text that repeats itself at shorter distances are joined up to this length.
 LEAST_CHUNK_BYTES = 16
-#: Shorter repeats, such as a common line, are left alone. A passage loses up to two chunks at its ends.
+#: Shorter repeats, such as a common line, are left alone. A passage loses up to 112 bytes at its ends.
 LEAST_PASSAGE_BYTES = 100
 
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
@@ -33,10 +37,24 @@ def cut_chunks(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     while width < WINDOW_BYTES:  # The hash of 2w bytes is that of the last w, plus the shifted one of those before.
         rolled[width:] = rolled[width:] + (rolled[:-width] << np.uint32(2 * width))
         width *= 2
-    cuts = np.flatnonzero(rolled >> np.uint32(32 - CUT_BITS) == 0) + 1
-    row = np.searchsorted(block.offsets, cuts, "left") - 1
-    cuts = cuts[cuts - block.offsets[row] >= WINDOW_BYTES]  # Before that, the window holds another text's bytes.
-    cuts = cuts[np.diff(cuts, prepend=-LEAST_CHUNK_BYTES) >= LEAST_CHUNK_BYTES]
+    low = np.uint64(0xFFFFFFFF)
+    least = (rolled.astype(np.uint64) << np.uint64(32)) | (low - np.arange(len(rolled), dtype=np.uint64))  # Of equal hashes the last one counts.
+    width = 1
+    while width < CUT_WINDOW:
+        step = min(width, CUT_WINDOW - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    lengths, at = np.diff(block.offsets), np.arange(len(least))
+    begins, ends = (np.repeat(x, lengths)[:len(least)] for x in (block.offsets[:-1], block.offsets[1:]))
+    least = least[(at - begins >= WINDOW_BYTES - 1) & (at + CUT_WINDOW <= ends)]  # Others hold another text's bytes.
+    cuts = (low - (least & low)).astype(np.int64) + 1
+    cuts = cuts[np.diff(cuts, prepend=-1) > 0]
+    gaps, hashes = np.diff(cuts, prepend=-LEAST_CHUNK_BYTES), rolled[cuts - 1]
+    again = np.zeros(len(cuts), bool)
+    again[1:] = (hashes[1:] == hashes[:-1]) & (gaps[1:] < LEAST_CHUNK_BYTES)
+    place = np.arange(len(cuts))
+    place -= np.maximum.accumulate(np.where(again, 0, place))
+    cuts = cuts[place % -(-LEAST_CHUNK_BYTES // gaps) * again == 0]
     edges = np.union1d(cuts, block.offsets)
     return edges[:-1], edges[1:]
 
@@ -46,14 +64,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batch.column(2)):
             starts, ends = cut_chunks(block)
             row = np.searchsorted(block.offsets, starts, "right") - 1
+            before = np.maximum(starts - WINDOW_BYTES, block.offsets[row])  # Else chunks of a few bytes would meet by chance.
             ids, versions = (batch.column(c).slice(block.first_row, block.rows).take(pa.array(row)) for c in (0, 1))
             yield pa.record_batch(
-                [ids, versions, signed(hash_spans(block.data, starts, ends)), pa.array((starts - block.offsets[row]).astype(np.int32)),
+                [ids, versions, signed(hash_spans(block.data, before, ends)), pa.array((starts - block.offsets[row]).astype(np.int32)),
                  pa.array((ends - starts).astype(np.int32))], ["doc_id", "version", "digest", "start", "length"])
 
 
 def chunk_documents(documents: DataFrame) -> DataFrame:
-    """One row per chunk: doc_id, version (a checksum of the text), digest, start and length in bytes."""
+    """One row per chunk: doc_id, version (a checksum of the text), digest (with the bytes before), start and length in bytes."""
     rows = documents.where("doc_id is not null and text <> ''").select(
         F.col("doc_id").cast("long"), F.crc32("text").alias("version"), "text")
     return rows.mapInArrow(_chunks, "doc_id long, version long, digest long, start int, length int")
