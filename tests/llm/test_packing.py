@@ -1,7 +1,9 @@
 """Packing: every token is placed once, sequences are gapless and full, ids are the vocabulary's own."""
 
 import os
+import random
 import zlib
+from bisect import insort
 from collections import defaultdict
 
 import numpy as np
@@ -60,6 +62,29 @@ def test_long_pieces_are_spread_over_sequences():
     assert {s: [n for _, _, n, t in pieces if t == s] for s in range(4)} == {s: [9] + [1] * 7 for s in range(4)}
 
 
+def test_each_piece_goes_to_the_cheapest_sequence_with_room():
+    """By plain search through all sequences; only a piece that fits nowhere is cut, into the one with most room."""
+    r = random.Random(5)
+    lengths = [r.choice((r.randint(1, 60), r.randint(300, 700), r.randint(900, 1100))) for _ in range(3000)]
+    full = sum(lengths) // 2048
+    room, spent, expected = [2048] * full, [0.0] * full, []
+    waiting = sorted((-length, document, 0) for document, length in enumerate(lengths))
+    while waiting:
+        size, document, start = waiting.pop(0)
+        open_ones = [k for k in range(full) if room[k]]
+        fitting = [k for k in open_ones if room[k] >= -size]
+        if not open_ones:
+            expected.append((document, start, -size, full))
+            continue
+        k = min(fitting, key=lambda k: (spent[k], k)) if fitting else min(open_ones, key=lambda k: (-room[k], spent[k], k))
+        taken = min(-size, room[k])
+        expected.append((document, start, taken, k))
+        room[k], spent[k] = room[k] - taken, spent[k] + packing.cost(taken)
+        if taken < -size:
+            insort(waiting, (size + taken, document, start + taken))
+    assert sorted(packing.pack_block(lengths, 2048, last=True)) == sorted(expected)
+
+
 def test_documents_survive_packing(spark, encoders, vocabulary, monkeypatch):
     _, reference = encoders
     texts = ["the cat sat\non the mat. " * 700, None, "", "a  b", "x" * 5000, "same", "same"]

@@ -106,33 +106,26 @@ def pack_block(lengths: list[int], capacity: int, last: bool) -> list[tuple[int,
     placed = [(d, start, n, number) for number, (d, start, n, _) in enumerate(placed)]
     first = len(placed)
     room = {number: capacity for number in range(first, full)}
-    cheapest = [(0.0, number) for number in room]
+    # Pieces come in falling size, so a sequence with room for one has room for the next, too, until it gets a piece.
+    fitting, tight = [(0.0, number) for number in room], []
     heapq.heapify(waiting)
     while waiting:
         size, document, start = heapq.heappop(waiting)
-        size, passed, chosen = -size, [], None
-        while cheapest:
-            spent, number = heapq.heappop(cheapest)
-            if room[number] >= size:
-                chosen = (spent, number)
-                break
-            passed.append((spent, number))
-            if len(passed) == 64:
-                break
-        if chosen is None and passed:
-            chosen = max(passed, key=lambda x: room[x[1]])
-            passed.remove(chosen)
-        for other in passed:
-            heapq.heappush(cheapest, other)
-        if chosen is None:
+        size = -size
+        while tight and -tight[0][0] >= size:
+            heapq.heappush(fitting, heapq.heappop(tight)[1:])
+        if fitting:
+            spent, number = heapq.heappop(fitting)
+        elif tight:
+            _, spent, number = heapq.heappop(tight)
+        else:
             placed.append((document, start, size, full))
             continue
-        spent, number = chosen
         taken = min(size, room[number])
         placed.append((document, start, taken, number))
         room[number] -= taken
         if room[number]:
-            heapq.heappush(cheapest, (spent + cost(taken), number))
+            heapq.heappush(tight, (-room[number], spent + cost(taken), number))
         if taken < size:
             heapq.heappush(waiting, (taken - size, document, start + taken))
     return sorted(placed, key=lambda piece: piece[3])
