@@ -80,6 +80,13 @@ def test_one_of_each_class_stays(spark):
     assert drop_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_copies_without_an_id_go(spark):
+    text, lone = "a b c d e f", "g h i j k l"
+    rows = [(3, text), (3, text), (None, text), (5, text), (5, "a text of its own under this id"), (None, lone), (None, lone), (7, None), (7, None)]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(3, text), (5, rows[4][1]), (None, lone), (7, None)]))
+
+
 def test_similar_sets_always_share_a_listed_group():
     r = np.random.default_rng(4)
     for size in [*range(1, 40), 63, 64, 79, 80, 81, 127, 128, 159, 160, 500, 1023, 1024, 1279, 5000] * 3:

@@ -307,12 +307,19 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents``, with all their columns, without those that are near copies of one with a smaller id.
+    """One row of each class of near duplicates, with all its columns: that with the smallest id.
 
-    Rows that repeat an id are kept or dropped together.
+    A row without an id stays only if its whole class has none. Texts that share an id are judged one by one, and
+    rows that repeat both id and text count once. Null and blank texts are no copies of others.
     """
-    copies = group_near_duplicates(documents).where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return documents.join(copies, documents["doc_id"] == copies["copy_id"], "left_anti")
+    version = F.xxhash64(documents["doc_id"], documents["text"])
+    rows = documents.select(version.alias("version"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    classes = _stored(group_near_duplicates(rows.select(F.col("version").alias("doc_id"), "text"))
+                      .select(F.col("doc_id").alias("version"), "component_id").distinct(), "classes")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version"))["version"]
+    kept = classes.join(rows.select("version", "doc_id").distinct(), "version").groupBy("component_id").agg(first.alias("kept"))
+    copies = classes.join(kept, "component_id").where("version <> kept").select(F.col("version").alias("copy"))
+    return documents.join(copies, version == copies["copy"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def run_group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
