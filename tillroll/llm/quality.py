@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 #: Buckets that n-grams of one and two tokens are hashed into.
 BUCKETS = 10_000
-#: Added to each bucket's count, so that an n-gram new to the trusted texts is unlikely there, not impossible.
-ADDED = 1.0
+#: N-grams that the trusted texts are taken to hold besides their own, dealt like those of the whole corpus. So an n-gram
+#: new to them is unlikely there, not impossible.
+ADDED = 100
+#: Trusted texts learned from, at most. Everything else covers all documents.
+TRUSTED_TEXTS = 100_000
 #: Mean log-ratio per n-gram that a text needs. Ordinary texts lie near 0: they make up most of both sides.
 LEAST_RATIO = -0.15
 LEAST_WORDS = 10
@@ -58,14 +61,12 @@ def fit_ratios(documents: DataFrame, trusted: Column) -> list[float]:
     rows = _buckets(documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce(trusted, F.lit(False)).cast("long").alias("trusted")))
     counts = (rows.select("trusted", F.explode_outer("buckets").alias("bucket")).where("bucket is not null").groupBy("bucket")
               .agg(F.sum("trusted").alias("trusted"), F.count("*").alias("all")).collect())  # At most BUCKETS rows.
-    target, raw = [ADDED] * BUCKETS, [ADDED] * BUCKETS
+    every, target = (sum(row[side] for row in counts) for side in ("all", "trusted"))
+    ratios = [0.0] * BUCKETS
     for row in counts:
-        target[row["bucket"]] += row["trusted"]
-        raw[row["bucket"]] += row["all"]
-    if not any(row["trusted"] for row in counts):
-        return [0.0] * BUCKETS
-    scale = math.log(math.fsum(raw)) - math.log(math.fsum(target))
-    return [math.log(t) - math.log(r) + scale for t, r in zip(target, raw)]
+        share = row["all"] / every
+        ratios[row["bucket"]] = math.log((row["trusted"] + ADDED * share) / (target + ADDED) / share)
+    return ratios
 
 
 def _repeated_words(documents: DataFrame) -> DataFrame:
@@ -114,7 +115,12 @@ def judge_quality(documents: DataFrame, ratios: list[float], least_ratio: float
 
 
 def run_judge_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Judge all ``documents``; those that ``labels`` calls good are the trusted ones."""
+    """Judge all ``documents``; those that ``labels`` calls good are the trusted ones.
+
+    Of these, the ``TRUSTED_TEXTS`` with the smallest hashes of their ids are learned from.
+    """
     documents = spark.read.parquet(f"{root}/documents.parquet")
-    good = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1").select(F.col("doc_id"), F.lit(True).alias("good")).distinct()
-    return judge_quality(documents, fit_ratios(documents.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good")))
+    good = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS).select("doc_id", F.lit(True).alias("trusted"))
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    return judge_quality(documents, fit_ratios(texts, F.col("trusted")))
