@@ -42,7 +42,7 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_token
 
 # Texts with one of these are split by the pattern as a whole: two white spaces in a row, white space other
 # than blanks and line breaks, and the mark that encode() puts between pieces.
-_UNSPLITTABLE = ("  ", "\n\n", " \n", "\n ", "\0", *map(chr, (
+UNSPLITTABLE = ("  ", "\n\n", " \n", "\n ", "\0", *map(chr, (
     9, 11, 12, 13, 28, 29, 30, 31, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
     0x3000)))
 
@@ -64,6 +64,7 @@ class ByteLevelTokenizer(dict):
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
         ranks = {bytes(byte_of[c] for c in token): i
                  for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.token_bytes = {i: token for token, i in ranks.items()}
         self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                            special_tokens={})
 
@@ -73,14 +74,17 @@ class ByteLevelTokenizer(dict):
         ids = self[piece] = self._as_bytes(piece)
         return ids
 
+    def ids(self, text: str) -> list[int]:
+        return self._encoding.encode_ordinary(text)
+
     def _as_bytes(self, text: str) -> bytes:
-        ids = array("I", self._encoding.encode_ordinary(text))
+        ids = array("I", self.ids(text))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
-        if any(mark in text for mark in _UNSPLITTABLE):
+        if any(mark in text for mark in UNSPLITTABLE):
             return self._as_bytes(text)
         pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         return b"".join(map(self.__getitem__, pieces))
