@@ -58,13 +58,13 @@ def attach_plan_factors(grid: DataFrame, factors: DataFrame, departments: DataFr
     A grid row without one of its factors fails the job instead of carrying a null.
     """
     share = _kind(factors, "dept_share", F.col("profile").alias("trade_area_profile"),
-                  F.col("factor_key").cast("long").alias("department_id"),
+                  F.col("factor_key").try_cast("long").alias("department_id"),
                   F.col("factor").alias("share"))
     season = _kind(factors, "season", F.col("profile").alias("seasonal_profile"),
-                   F.col("factor_key").cast("int").alias("_month"),
+                   F.col("factor_key").try_cast("int").alias("_month"),
                    F.col("factor").alias("season"))
     weekday = _kind(factors, "weekday", F.col("profile").alias("trade_area_profile"),
-                    F.col("factor_key").cast("int").alias("_dow"),
+                    F.col("factor_key").try_cast("int").alias("_dow"),
                     F.col("factor").alias("weekday_factor"))
     benefit = _kind(factors, "benefit_uplift", F.col("profile").alias("trade_area_profile"),
                     F.col("factor").alias("_uplift"))

@@ -74,10 +74,12 @@ def estimate_traffic(rows: DataFrame, ticket_base: str = "ticket_base", items: s
 
     transactions = round(max(net / (ticket x ticket_factor), 1));
     units = round(max(transactions x items x units_factor, 1)); avg_ticket = r2(net / transactions).
+    A row without a ticket base, as rows of unknown stores have none, fails the job.
     """
     tf = ticket_factor if isinstance(ticket_factor, Column) else F.lit(float(ticket_factor))
     uf = units_factor if isinstance(units_factor, Column) else F.lit(float(units_factor))
-    raw_txn = F.col("net_sales").cast("double") / (F.col(ticket_base).cast("double") * tf)
+    ticket = require(ticket_base, "ticket base for the store of a detail row")
+    raw_txn = F.col("net_sales").cast("double") / (ticket.cast("double") * tf)
     staged = rows.withColumn(
         "transactions", F.round(F.greatest(raw_txn, F.lit(1.0)), 0).cast("long"))
     units = F.col("transactions") * F.col(items).cast(RATE)
