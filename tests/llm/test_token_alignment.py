@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from bisect import bisect
 from collections import Counter
 
 import numpy as np
@@ -33,7 +34,7 @@ def tokens(folder: str, texts: list[str | None]) -> list[tuple[list[tuple[int, b
 def groups(a: list[tuple[int, bytes]], b: list[tuple[int, bytes]]) -> list[tuple[list[int], list[int]]]:
     ends = [np.cumsum([len(t) for _, t in side]).tolist() for side in (a, b)]
     cuts = sorted(set(ends[0]) & set(ends[1]))
-    return [tuple([i for (i, _), end in zip(side, at) if before < end <= cut] for side, at in zip((a, b), ends)) for before, cut in zip([0, *cuts], cuts)]
+    return [tuple([i for i, _ in side[bisect(at, before):bisect(at, cut)]] for side, at in zip((a, b), ends)) for before, cut in zip([0, *cuts], cuts)]
 
 
 def expected(folder: str, texts: list[str | None]) -> list[tuple]:

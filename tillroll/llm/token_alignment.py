@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ _BLANK = "▁"  # How the second vocabulary writes a blank.
 OUTPUT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-@dataclass(frozen=True)
+@dataclass(slots=True)
 class Aligned:
     """A piece of text in both vocabularies: numbers of tokens, linked pairs, and the groups as text."""
 
@@ -63,6 +64,7 @@ class Aligner(dict):
         self._a = ByteLevelTokenizer(byte_level_path)
         self._b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        self._digits = [str(i) for i in range(1 + max(len(pieces), *self._a.token_bytes))]
         self._bytes_b = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(_BLANK, " ").encode() for i, piece in enumerate(pieces)]
 
     @staticmethod
@@ -85,20 +87,18 @@ class Aligner(dict):
         a = self._a.ids(piece)
         # The second tokenizer puts a blank before whatever it gets. Behind a line break there is none, so it goes again.
         b = self._b.encode(piece[1:]) if piece[0] == " " else self._b.encode(piece)[1:]
-        spelled_a, spelled_b = [self._a.token_bytes[i] for i in a], [self._bytes_b[i] for i in b]
+        spelled_a, spelled_b = [*map(self._a.token_bytes.__getitem__, a)], [*map(self._bytes_b.__getitem__, b)]
         whole = piece.encode()
         if b"".join(spelled_a) != whole or b"".join(spelled_b) != whole:
             return None
-        pairs, groups, first_a, first_b, j, end_a, end_b = [], [], 0, 0, 0, 0, 0
-        for i, token in enumerate(spelled_a):
-            end_a += len(token)
-            while end_b < end_a:
-                end_b += len(spelled_b[j])
-                j += 1
-            if end_a == end_b:
-                pairs.append(a[i] << 32 | b[j - 1])
-                groups.append(",".join(map(str, a[first_a:i + 1])) + "|" + ",".join(map(str, b[first_b:j])))
-                first_a, first_b = i + 1, j
+        place_a = {end: i for i, end in enumerate(accumulate(map(len, spelled_a)), 1)}
+        digits_a, digits_b = [*map(self._digits.__getitem__, a)], [*map(self._digits.__getitem__, b)]
+        pairs, groups, first_a, first_b = [], [], 0, 0
+        for j, end in enumerate(accumulate(map(len, spelled_b)), 1):
+            if i := place_a.get(end):
+                pairs.append(a[i - 1] << 32 | b[j - 1])
+                groups.append(f"{','.join(digits_a[first_a:i])}|{','.join(digits_b[first_b:j])}")
+                first_a, first_b = i, j
         return Aligned(len(a), len(b), pairs, ";".join(groups).encode())
 
 
@@ -242,7 +242,9 @@ def _looked_up(batches: Iterator[pa.RecordBatch], paths: tuple[str, str], index:
             split = [aligner.pieces(text) if text else [] for text in block]
             if len(known) >= REMEMBERED_WORDS:
                 known.clear()
-            learn(list(set().union(*split) - known.keys()))
+            new = list(set().union(*split) - known.keys())
+            long = [word for word in new if len(word) > REMEMBERED_LENGTH]
+            learn(new)
             for pieces in split:
                 found = list(map(known.__getitem__, pieces))
                 if not found or None in found:
@@ -250,7 +252,7 @@ def _looked_up(batches: Iterator[pa.RecordBatch], paths: tuple[str, str], index:
                     continue
                 *numbers, groups = zip(*found)
                 rows.append((*map(sum, numbers), hashlib.sha256(b";".join(groups)).hexdigest()))
-            for word in [word for word in known if len(word) > REMEMBERED_LENGTH]:
+            for word in long:
                 del known[word]
         n_a, n_b, links, best_links, total, digest = zip(*rows) if rows else [()] * 6
         yield pa.record_batch([batch.column(0), *(pa.array(x, pa.int64()) for x in (n_a, n_b, links, links, best_links, total)), pa.array(digest, pa.string())],
