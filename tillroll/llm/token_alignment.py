@@ -20,7 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,8 @@ from tillroll.session import new_work_dir
 #: Words whose tokens a task remembers, and the length up to which it does.
 REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 100
-#: Characters of text that a task works on at a time, and different words after which it adds up their pairs.
+#: Characters of text that a task works on at a time.
 BLOCK_CHARACTERS = 1 << 18
-COUNTED_WORDS = 100_000
 #: Count vectors that one task of the tree sums up.
 SUMMED_AT_ONCE = 32
 
@@ -46,26 +45,30 @@ _BLANK = "▁"  # How the second vocabulary writes a blank.
 OUTPUT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-@dataclass(slots=True)
+@dataclass(frozen=True)
 class Aligned:
-    """A piece of text in both vocabularies: numbers of tokens, linked pairs, and the groups as text."""
+    """Pieces of text in both vocabularies: for each its numbers of tokens and of links and its groups as text, which is
+    None if the tokens don't spell the piece; and the linked pairs of all pieces in a row."""
 
-    n_a: int
-    n_b: int
-    pairs: list[int]
-    groups: bytes
+    n_a: np.ndarray
+    n_b: np.ndarray
+    links: np.ndarray
+    groups: list[str | None]
+    pairs: np.ndarray
 
 
-class Aligner(dict):
-    """Pieces of text and how their tokens align; None if the tokens don't spell the piece."""
+class Aligner:
+    """Encodes many pieces at once and finds where tokens of both vocabularies end together."""
 
     def __init__(self, byte_level_path: str, piece_path: str):
-        super().__init__()
         self._a = ByteLevelTokenizer(byte_level_path)
         self._b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
-        self._digits = [str(i) for i in range(1 + max(len(pieces), *self._a.token_bytes))]
+        self._bytes_a = [self._a.token_bytes.get(i, b"") for i in range(1 + max(self._a.token_bytes))]
         self._bytes_b = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(_BLANK, " ").encode() for i, piece in enumerate(pieces)]
+        self._lengths_a, self._lengths_b = (np.array([*map(len, spelled)]) for spelled in (self._bytes_a, self._bytes_b))
+        # Each token's id with the mark behind it: within a side, at the end of it, and at the end of a piece.
+        self._written = [f"{i}{mark}" for i in range(len(self._bytes_a)) for mark in ",|"] + [f"{i}{mark}" for i in range(len(pieces)) for mark in ",;\n"]
 
     @staticmethod
     def pieces(text: str) -> list[str]:
@@ -75,31 +78,34 @@ class Aligner(dict):
             return [text]
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
 
-    def __missing__(self, piece: str) -> Aligned | None:
-        found = self._align(piece)
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[piece] = found
-        return found
-
-    def _align(self, piece: str) -> Aligned | None:
-        a = self._a.ids(piece)
+    def align(self, pieces: list[str]) -> Aligned:
+        a = [*map(self._a.ids, pieces)]
         # The second tokenizer puts a blank before whatever it gets. Behind a line break there is none, so it goes again.
-        b = self._b.encode(piece[1:]) if piece[0] == " " else self._b.encode(piece)[1:]
-        spelled_a, spelled_b = [*map(self._a.token_bytes.__getitem__, a)], [*map(self._bytes_b.__getitem__, b)]
-        whole = piece.encode()
-        if b"".join(spelled_a) != whole or b"".join(spelled_b) != whole:
-            return None
-        place_a = {end: i for i, end in enumerate(accumulate(map(len, spelled_a)), 1)}
-        digits_a, digits_b = [*map(self._digits.__getitem__, a)], [*map(self._digits.__getitem__, b)]
-        pairs, groups, first_a, first_b = [], [], 0, 0
-        for j, end in enumerate(accumulate(map(len, spelled_b)), 1):
-            if i := place_a.get(end):
-                pairs.append(a[i - 1] << 32 | b[j - 1])
-                groups.append(f"{','.join(digits_a[first_a:i])}|{','.join(digits_b[first_b:j])}")
-                first_a, first_b = i, j
-        return Aligned(len(a), len(b), pairs, ";".join(groups).encode())
+        b = self._b.encode([piece[1:] if piece[0] == " " else piece for piece in pieces], num_threads=1)
+        b = [ids if piece[0] == " " else ids[1:] for piece, ids in zip(pieces, b)]
+        n_a, n_b = np.array([*map(len, a)], np.int64), np.array([*map(len, b)], np.int64)
+        a, b = [*chain.from_iterable(a)], [*chain.from_iterable(b)]
+        whole = "".join(pieces).encode()
+        if any(b"".join(map(spelled.__getitem__, ids)) != whole for spelled, ids in ((self._bytes_a, a), (self._bytes_b, b))):
+            if len(pieces) == 1:
+                none = np.zeros(1, np.int64)
+                return Aligned(none, none, none, [None], np.zeros(0, np.uint64))
+            one, other = self.align(pieces[:len(pieces) // 2]), self.align(pieces[len(pieces) // 2:])
+            return Aligned(*(x + y if isinstance(x, list) else np.append(x, y) for x, y in zip(vars(one).values(), vars(other).values())))
+        return self._linked(np.array(a, np.int64), np.array(b, np.int64), n_a, n_b)
+
+    def _linked(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> Aligned:
+        """The pieces lie in a row, so places in all of their bytes say which tokens end together."""
+        ends_a, ends_b = np.cumsum(self._lengths_a[a]), np.cumsum(self._lengths_b[b])
+        last_a, last_b = np.isin(ends_a, ends_b), np.isin(ends_b, ends_a)
+        pairs = (a[last_a] << 32 | b[last_b]).view(np.uint64)
+        links_up_to = np.append(0, np.cumsum(last_a))[np.append(0, np.cumsum(n_a))]
+        mark_b = last_b.astype(np.int64)
+        mark_b[np.cumsum(n_b)[n_b > 0] - 1] = 2
+        written = np.concatenate([2 * a + last_a, 2 * len(self._bytes_a) + 3 * b + mark_b])
+        group = np.concatenate([2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1])
+        text = "".join(map(self._written.__getitem__, written[np.argsort(group, kind="stable")].tolist()))
+        return Aligned(n_a, n_b, np.diff(links_up_to), text.split("\n")[:-1], pairs)
 
 
 class PairIndex:
@@ -159,25 +165,29 @@ def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _pairs(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
     """One row for each task: its different pairs and their counts."""
     aligner, words = Aligner(*paths), Counter()
+    spelled: dict[str, bool] = {}
+    learned: list[Aligned] = []
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def add_up() -> None:
         nonlocal keys, counts
-        linked = [(aligner[word].pairs, count) for word, count in words.items()]
-        new = np.array([pair for pairs, _ in linked for pair in pairs], np.uint64)
-        times = np.repeat([count for _, count in linked], [len(pairs) for pairs, _ in linked])
-        keys, counts = _totals(np.append(keys, new), np.append(counts, times))
-        words.clear()
+        times = np.repeat([words[word] for word in spelled], np.concatenate([one.links for one in learned]))
+        keys, counts = _totals(np.concatenate([keys, *(one.pairs for one in learned)]), np.append(counts, times))
+        for full in (words, spelled, learned):
+            full.clear()
 
     for batch in batches:
         for block in _blocks(batch.column(0)):
-            for text in filter(None, block):
-                pieces = aligner.pieces(text)
-                if None not in map(aligner.__getitem__, pieces):
+            split = [aligner.pieces(text) for text in block if text]
+            if new := list(set().union(*split) - spelled.keys()):
+                learned.append(aligner.align(new))
+                spelled.update(zip(new, [groups is not None for groups in learned[-1].groups]))
+            for pieces in split:
+                if all(map(spelled.__getitem__, pieces)):
                     words.update(pieces)
-            if len(words) >= COUNTED_WORDS:
+            if len(spelled) >= REMEMBERED_WORDS or sum(map(len, new)) > BLOCK_CHARACTERS:
                 add_up()
-    if words:
+    if learned:
         add_up()
     yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([keys.tobytes()]), pa.array([counts.tobytes()])], ["part", "keys", "counts"])
 
@@ -224,17 +234,14 @@ def _looked_up(batches: Iterator[pa.RecordBatch], paths: tuple[str, str], index:
     highest = np.zeros(int(target.max()) + 1, np.int64)
     np.maximum.at(highest, target.astype(np.int64), counts)
     best = counts == highest[target.astype(np.int64)]
-    known: dict[str, tuple[int, ...]] = {}
+    known: dict[str, tuple | None] = {}
 
     def learn(words: list[str]) -> None:
-        aligned = [aligner[word] for word in words]
-        pairs = np.array([pair for one in aligned if one for pair in one.pairs], np.uint64)
-        places = index.places(pairs)
-        ends = np.cumsum([len(one.pairs) if one else 0 for one in aligned])
-        sums = [np.append(0, np.cumsum(values[places])) for values in (counts, best.astype(np.int64))]
-        for word, one, end in zip(words, aligned, ends.tolist()):
-            start = end - len(one.pairs) if one else end
-            known[word] = (one.n_a, one.n_b, len(one.pairs), int(sums[1][end] - sums[1][start]), int(sums[0][end] - sums[0][start]), one.groups) if one else None
+        one = aligner.align(words)
+        places, ends = index.places(one.pairs), np.append(0, np.cumsum(one.links))
+        sums = [np.diff(np.append(0, np.cumsum(values[places]))[ends]).tolist() for values in (best.astype(np.int64), counts)]
+        known.update(zip(words, (None if groups is None else (*numbers, groups) for *numbers, groups in zip(
+            one.n_a.tolist(), one.n_b.tolist(), one.links.tolist(), *sums, one.groups))))
 
     for batch in batches:
         rows = []
@@ -244,14 +251,15 @@ def _looked_up(batches: Iterator[pa.RecordBatch], paths: tuple[str, str], index:
                 known.clear()
             new = list(set().union(*split) - known.keys())
             long = [word for word in new if len(word) > REMEMBERED_LENGTH]
-            learn(new)
+            if new:
+                learn(new)
             for pieces in split:
                 found = list(map(known.__getitem__, pieces))
                 if not found or None in found:
                     rows.append((0, 0, 0, 0, 0, ""))
                     continue
                 *numbers, groups = zip(*found)
-                rows.append((*map(sum, numbers), hashlib.sha256(b";".join(groups)).hexdigest()))
+                rows.append((*map(sum, numbers), hashlib.sha256(";".join(groups).encode()).hexdigest()))
             for word in long:
                 del known[word]
         n_a, n_b, links, best_links, total, digest = zip(*rows) if rows else [()] * 6
