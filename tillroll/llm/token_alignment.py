@@ -34,7 +34,7 @@ from tillroll.llm.text_bytes import mix
 from tillroll.session import new_work_dir
 
 #: Words whose tokens a task remembers, and the length up to which it does.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 100
 #: Characters of text that a task works on at a time.
 BLOCK_CHARACTERS = 1 << 18
@@ -79,11 +79,15 @@ class Aligner:
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
 
     def align(self, pieces: list[str]) -> Aligned:
-        a = [*map(self._a.ids, pieces)]
+        # Single words stay apart in one long text, too. A whole text may end in white space, which joins what follows.
+        words = not any(" " in piece[1:] or piece[-1].isspace() for piece in pieces)
+        a = [self._a.ids("".join(pieces))] if words else [*map(self._a.ids, pieces)]
         # The second tokenizer puts a blank before whatever it gets. Behind a line break there is none, so it goes again.
         b = self._b.encode([piece[1:] if piece[0] == " " else piece for piece in pieces], num_threads=1)
         b = [ids if piece[0] == " " else ids[1:] for piece, ids in zip(pieces, b)]
         n_a, n_b = np.array([*map(len, a)], np.int64), np.array([*map(len, b)], np.int64)
+        if words:
+            n_a = np.diff(np.searchsorted(np.cumsum(self._lengths_a[a[0]]), np.cumsum([len(piece.encode()) for piece in pieces]), "right"), prepend=0)
         a, b = [*chain.from_iterable(a)], [*chain.from_iterable(b)]
         whole = "".join(pieces).encode()
         if any(b"".join(map(spelled.__getitem__, ids)) != whole for spelled, ids in ((self._bytes_a, a), (self._bytes_b, b))):
