@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.pseudonyms import permute, pseudonymize, pseudonymize_documents
+from tillroll.llm.pseudonyms import KEY_SETTING, permute, pseudonymize, pseudonymize_documents, session_key
 
 
 def luhn(number):
@@ -48,6 +48,24 @@ def test_every_kind_keeps_its_format_and_validity(spark):
         assert len(set(got)) == len(texts) and sum(a == b for a, b in zip(got, texts)) <= 1
 
 
+def test_day_first_dates_and_codes_in_use(spark):
+    days = [f"{day:02}/{month:02}/1990" for day in range(13, 29) for month in range(1, 13)]
+    got = changed(spark, days)
+    assert len(set(got)) == len(days) and all(new != old for new, old in zip(got, days))
+    assert all(dt.datetime.strptime(g, "%d/%m/%Y") for g in got)
+    for codes, shape in (((200, 210, 212, 415, 999), r"[2-9](?!11)\d\d"), ((0, 171, 199, 211, 911), r"[01]\d\d|[2-9]11")):
+        numbers = [f"{code:03}-555-{n:04}" for code in codes for n in range(0, 9999, 333)]
+        got = changed(spark, numbers)
+        assert len(set(got)) == len(numbers) and sum(a == b for a, b in zip(got, numbers)) <= 1
+        assert all(re.fullmatch(rf"(?:{shape})-[2-9](?!11)\d\d-\d{{4}}", g) for g in got), got
+
+
+def test_a_session_without_a_key_gets_its_own(spark):
+    spark.conf.unset(KEY_SETTING)
+    key = session_key(spark)
+    assert len(key) == 64 and session_key(spark) == key
+
+
 def test_values_stay_linked_and_the_rest_stays_as_it_is(spark):
     card = valid_cards(1)[0]
     texts = [f"a {card}, b +1 (171) 555-2028 {card}!! x@example.org.", f"{card}%%%", None, "", "no data, only 12 words\n",

@@ -11,6 +11,7 @@ All of it is column expressions. Texts without a digit or an ``@`` are passed th
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,13 +86,32 @@ def _card(key: Column, match: Column) -> Column:
     return F.when(_luhn_sum(digits) % 10 == 0, F.coalesce(marked, F.concat(new, check.cast("string"))))
 
 
+def _code_place(code: Column) -> tuple[Column, Column, Column]:
+    """Is a three-digit code one that telephone numbers use, which place has it among those that are, or aren't, and how many are there?
+
+    Area codes and exchanges start with 2 to 9 and don't end in 11.
+    """
+    first, rest = F.floor(code / 100), code % 100
+    used = (first >= 2) & (rest != 11)
+    place = F.when(used, (first - 2) * 99 + rest - F.when(rest > 11, 1).otherwise(0)).otherwise(F.when(first < 2, code).otherwise(198 + first))
+    return used, place, F.when(used, 792).otherwise(208)
+
+
+def _code_at(place: Column, used: Column) -> Column:
+    rest = place % 99
+    return F.when(used, (F.floor(place / 99) + 2) * 100 + rest + F.when(rest >= 11, 1).otherwise(0)).otherwise(
+        F.when(place < 200, place).otherwise((place - 198) * 100 + 11))
+
+
 def _phone(key: Column, match: Column) -> Column:
-    """The last ten digits change; country code and punctuation stay."""
+    """The last ten digits change; country code and punctuation stay. Codes in use stay codes in use."""
     digits = F.right(_digits(match), F.lit(10))
-    pair = permute(key, "phone", F.left(digits, F.lit(3)), F.right(digits, F.lit(7)), 10 ** 3, 10 ** 7)
-    area, rest = _padded(pair["a"], 3), _padded(pair["b"], 7)
+    area_used, area, areas = _code_place(F.substring(digits, 1, 3).cast("long"))
+    exchange_used, exchange, exchanges = _code_place(F.substring(digits, 4, 3).cast("long"))
+    pair = permute(key, "phone", area, exchange * 10 ** 4 + F.substring(digits, 7, 4).cast("long"), areas, exchanges * 10 ** 4)
     marks = [F.regexp_extract(match, r"^(.*?)\d{3}(\D+)\d{3}(\D+)\d{4}$", k) for k in (1, 2, 3)]
-    return F.concat(marks[0], area, marks[1], F.left(rest, F.lit(3)), marks[2], F.right(rest, F.lit(4)))
+    return F.concat(marks[0], _padded(_code_at(pair["a"], area_used), 3), marks[1],
+                    _padded(_code_at(F.floor(pair["b"] / 10 ** 4), exchange_used), 3), marks[2], _padded(pair["b"] % 10 ** 4, 4))
 
 
 def _social_security(key: Column, match: Column) -> Column:
@@ -146,7 +166,8 @@ def _pseudonym(key: Column, match: Column) -> Column:
         (whole(ADDRESS), _address(key, match)),
         (whole(r"\d{4}-\d{2}-\d{2}"), _date(key, match, "yyyy-MM-dd")),
         (whole(r"\d{2}\.\d{2}\.\d{4}"), _date(key, match, "dd.MM.yyyy")),
-        (whole(r"\d{2}/\d{2}/\d{4}"), _date(key, match, "MM/dd/yyyy")),
+        # The month comes first, unless only the other order makes a date.
+        (whole(r"\d{2}/\d{2}/\d{4}"), F.coalesce(_date(key, match, "MM/dd/yyyy"), _date(key, match, "dd/MM/yyyy"))),
         (whole(SOCIAL_SECURITY), _social_security(key, match)),
         (whole(CARD), _card(key, match)),
     )
@@ -163,8 +184,16 @@ def pseudonymize(text: Column, key: Column) -> Column:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key from the session; without one, pseudonyms are only good for trying things out."""
-    return spark.conf.get(KEY_SETTING, "no secret")
+    """The secret key from the session.
+
+    A session without one gets a random key of its own: equal values are then linked within this session only, and
+    nobody can undo the pseudonyms later.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def pseudonymize_documents(documents: DataFrame, key: str) -> DataFrame:
@@ -178,5 +207,6 @@ def pseudonymize_documents(documents: DataFrame, key: str) -> DataFrame:
 def run_pseudonymize_documents(spark: SparkSession, root: str) -> DataFrame:
     """All ``documents``, with a flag that says which texts changed."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
-    return pseudonymize_documents(documents.withColumn("original", F.col("text")), session_key(spark)).withColumn(
-        "changed", ~F.col("text").eqNullSafe(F.col("original"))).drop("original")
+    new = pseudonymize(F.col("text"), F.lit(session_key(spark)))
+    columns = [new.alias(name) if name == "text" else F.col(name) for name in documents.columns]
+    return documents.select(*columns, (~new.eqNullSafe(F.col("text"))).alias("changed"))
