@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tillroll.llm import language_model
-from tillroll.llm.language_model import score_documents
+from tillroll.llm.language_model import PRIOR, score_documents
 
 END = "</end>"
 
@@ -35,21 +35,23 @@ def test_scores_equal_plain_counting(spark):
     frame = spark.createDataFrame([(*row, True, 5) for row in rows], "doc_id long, text string, training boolean, block int").repartition(3)
     got = score_documents(frame, F.col("doc_id") % 5 != 0).collect()
     training = [words(t) for i, t in rows if i is not None and i % 5]
-    single, pairs = Counter(w for t in training for w in t), Counter(p for t in training for p in zip(t, t[1:]))
+    single = Counter(w for t in training for w in t)
+    longer = Counter(tuple(t[i:i + n]) for t in training for n in (1, 2, 3) for i in range(len(t) - n + 1))
     n, scale = single.total(), single.total() + 0.1 * (len(single) + 1)
-    backoff = {h: 1 - sum(max(c - 0.75, 0) for (a, _), c in pairs.items() if a == h) / single[h] for h in single if h != END}
 
-    def probability(before, word):
-        alone = (single[word] + 0.1) / scale
-        return max(pairs[before, word] - 0.75, 0) / single[before] + backoff[before] * alone if before in backoff else alone
+    def probability(context, word):
+        if not context:
+            return (single[word] + 0.1) / scale
+        weight = PRIOR[len(context) - 1]
+        return (longer[*context, word] + weight * probability(context[1:], word)) / (longer[context] + weight)
 
-    for h in list(backoff)[:5]:
-        assert isclose(sum(probability(h, w) for w in single) + backoff[h] * 0.1 / scale, 1)
+    for context in [c for c in longer if len(c) < 3 and c[-1] != END][:20]:
+        assert isclose(sum(probability(context, w) for w in [*single, "unseen"]), 1)
     expected = []
-    for i, text in rows:
+    for doc_id, text in rows:
         tokens = words(text)
-        expected.append((str(i), i is None or i % 5 == 0, len(tokens), sum(single[w] > 0 for w in tokens), n,
-                         sum(log10((single[w] + 0.1) / scale) for w in tokens), sum(log10(probability(a, b)) for a, b in zip([None, *tokens], tokens))))
+        expected.append((str(doc_id), doc_id is None or doc_id % 5 == 0, len(tokens), sum(single[w] > 0 for w in tokens), n,
+                         sum(log10((single[w] + 0.1) / scale) for w in tokens), sum(log10(probability(tuple(tokens[max(0, i - 2):i]), w)) for i, w in enumerate(tokens))))
     got = sorted((str(r.doc_id), *tuple(r)[1:]) for r in got)
     for one, other in zip(got, sorted(expected), strict=True):
         assert one[:5] == other[:5] and all(isclose(a, b, rel_tol=1e-9) for a, b in zip(one[5:], other[5:]))
@@ -73,10 +75,11 @@ def test_long_texts_close_their_block_early(spark, monkeypatch):
     whole = sorted(score_documents(frame, F.lit(True)).collect())
     seen, score = spark.sparkContext.accumulator(0), language_model._score_block
 
-    def counted(texts: pa.Table, *rest, **more) -> pa.Table:
-        assert texts["text"].nbytes < 15_000
+    def counted(*given, **more) -> pa.Table:
+        scored = score(*given, **more)
+        assert len(scored) == 3
         seen.add(1)
-        return score(texts, *rest, **more)
+        return scored
 
     monkeypatch.setattr(language_model, "DEALT_BYTES", 10_000)
     monkeypatch.setattr(language_model, "_score_block", counted)

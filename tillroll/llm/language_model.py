@@ -1,14 +1,17 @@
-"""Scoring texts by a smoothed bigram model, as a weighted automaton with failure arcs.
+"""Scoring texts by a smoothed trigram model, as a weighted automaton with failure arcs.
 
-The automaton has a state for every word of the training texts, and one without context. An arc from a word's state
-carries the log-probability of the word that follows. Where a state has no arc for a word, its failure arc leads to
-the state without context and costs the state's backoff weight. After each word the automaton is in that word's
-state, so all steps of a text can be looked up at once.
+The automaton has a state for each word and each two neighbouring words of the training texts, and a root without
+context. An arc leads from a state to the longest known state that the next word completes, and carries that word's
+log-probability. Where a state has no arc for a word, its failure arc forgets the oldest word of the context, at a
+cost. One walk from left to right carries the state along and adds up what it passes.
 
-Words and pairs grow with the corpus, so no task gets them all. Documents are dealt into blocks of bounded size; each block is sent
-the counts of its own words and word pairs, and builds just the part of the automaton that its texts can reach.
-Between blocks, counts travel as packed arrays, dealt into buckets by hash. A pair that no other block has needs no
-way back: its block can count it alone.
+An n-gram with count c after a context with count n has probability (c + k * p) / (n + k), where p is its probability
+without the oldest word. So a failure arc costs k / (n + k), and counts of n-grams are all that the model consists of.
+
+N-grams grow with the corpus, so no task gets them all. Documents are dealt into blocks of bounded size; each block is
+sent the counts of its own n-grams, and builds just the part of the automaton that its texts can reach. Between blocks,
+counts travel as packed arrays, dealt into parts by hash. The way back needs no names of n-grams: totals
+return in the order in which the block sorts its own.
 """
 
 from __future__ import annotations
@@ -27,14 +30,19 @@ from tillroll.llm.text_bytes import TextBlock, hash_spans, mix, text_blocks
 from tillroll.session import new_work_dir
 
 ADDED = 0.1
-DISCOUNT = 0.75
+#: Weight of the shorter context, in occurrences, after one word and after two.
+PRIOR = (4.0, 2.0)
 #: Bytes of text after which a block of documents is closed; a longer text ends its block.
 DEALT_BYTES = 1 << 24
+#: A long text is walked in stretches of so many words at once.
+STRETCH = 256
 
 _END = mix(np.array([977], np.uint64))[0]
-#: What a packed row holds: counts of words, followers of words, or counts of pairs.
-_WORDS, _FOLLOWERS, _PAIRS = range(3)
-_PACKED = "to long, block long, kind int, keys binary, counts binary, contexts binary"
+_KEY_BITS = 52
+_TEXTS = "to long, part long, texts binary"
+_COUNTS = "to long, block long, keys binary, counts binary"
+_TOTALS = "to long, part long, totals binary, train_tokens long, vocabulary long"
+_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -50,150 +58,182 @@ def tokens_of(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hash_spans(block.lowered, starts, ends), at, _END), np.insert(row, at, rows)
 
 
-def _numbered(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The rows and the number of their block, which no other task gives."""
-    number, room = TaskContext.get().partitionId() << 32, most_bytes
-    for batch in batches:
-        numbers = []
-        for length in pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist():
-            numbers.append(number)
-            room -= length + 1  # Empty texts have an end to count, too.
-            if room <= 0:
-                number, room = number + 1, most_bytes
-        yield batch.append_column("block", pa.array(numbers, pa.int64()))
-
+def _table_tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    parts, done = [], 0
+    for chunk in texts["text"].chunks:
+        for block in text_blocks(chunk):
+            tokens, row = tokens_of(block)
+            parts.append((tokens, (row + done).astype(np.int32)))
+            done += block.rows
+    tokens, row = zip(*parts)
+    return np.concatenate(tokens), np.concatenate(row)
 
-def _pair_keys(tokens: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each two neighbouring words of one text, and the place of the first of them."""
-    first = np.flatnonzero(row[1:] == row[:-1])
-    return mix(tokens[first] * np.uint64(3) + tokens[first + 1]), first
 
+def _ngrams(tokens: np.ndarray, row: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For one, two and three words: a key for each run of so many, and the place of its last word.
 
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Even ranges of the hashes, so sorted hashes have sorted buckets."""
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    All keys are different numbers of ``_KEY_BITS`` bits, but for rare chance; those of single words are odd.
+    """
+    runs, hashes = [], tokens
+    for words in range(3):
+        last = np.flatnonzero(row[words:] == row[:len(row) - words]) + words
+        if words:
+            hashes = np.append(np.zeros(1, np.uint64), mix(hashes[:-1] * np.uint64(3) + tokens[1:]))
+        keys = hashes[last] >> np.uint64(64 - _KEY_BITS)
+        runs.append((keys | np.uint64(1) if words == 0 else keys & ~np.uint64(1), last))
+    return runs
 
 
-def _packed(rows: list[tuple]) -> pa.RecordBatch:
-    """Rows of ``_PACKED``; the arrays become bytes."""
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-    columns = zip(*rows) if rows else [()] * len(kinds)
-    return pa.record_batch([pa.array([x.tobytes() if isinstance(x, np.ndarray) else x for x in column], kind) for column, kind in zip(columns, kinds)],
-                           ["to", "block", "kind", "keys", "counts", "contexts"])
+def _pressed(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes, all highest bytes first, so that compression removes the unused ones."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T[::-1]).tobytes()
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _unpressed(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1)[::-1].T).view("<u8").ravel()
 
 
-def _cells(bucket: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each bucket that occurs in a sorted array, and where."""
-    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else []
-    for a, b in zip(edges, edges[1:]):
-        yield int(bucket[a]), slice(a, b)
+def _deal(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """One row for each block: its number, which no other task gives, and its compressed rows."""
+    number, room, held = TaskContext.get().partitionId() << 32, most_bytes, []
 
+    def closed() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            for rows in held:
+                out.write_batch(rows)
+        return pa.record_batch([pa.array([number]), pa.array([-1]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["to", "part", "texts"])
 
-def _count(batches: Iterator[pa.RecordBatch], kind: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Training occurrences of each word or pair in each block; those seen in held-out texts only count 0."""
-    spread = 1 << (buckets.bit_length() // 2)  # A word's pairs go to so many buckets, else a common word would fill one.
+    for batch in batches:
+        start = 0
+        for i, length in enumerate(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist(), 1):
+            room -= length + 1  # Empty texts have an end to count, too.
+            if room <= 0:
+                held.append(batch.slice(start, i - start))
+                yield closed()
+                number, room, held, start = number + 1, most_bytes, [], i
+        if start < len(batch):
+            held.append(batch.slice(start))
+    if held:
+        yield closed()
 
-    def rows(number: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        keys, contexts, training = (np.concatenate(x) for x in zip(*parts))
-        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        counts = np.bincount(place, training, len(keys)).astype(np.int64)
-        if kind == _WORDS:
-            return _packed([(to, number, kind, keys[at], counts[at], None) for to, at in _cells(_bucket(keys, buckets))])
-        contexts = contexts[first]
-        bucket = _bucket(contexts, -(-buckets // spread)) * spread + _bucket(keys, spread)
-        order = np.lexsort((contexts, bucket))  # Equal contexts side by side are compressed well.
-        keys, counts, contexts = keys[order], counts[order], contexts[order]
-        return _packed([(to, number, kind, keys[at], counts[at], contexts[at]) for to, at in _cells(bucket[order])])
 
-    current, parts = None, []
+def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Training occurrences of each n-gram in each block, sorted; those seen in held-out texts only count 0."""
     for batch in batches:
-        numbers, training = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-        edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
-        for a, b in zip(edges, edges[1:]):
-            if a == b:
-                continue
-            if parts and numbers[a] != current:
-                yield rows(current, parts)
-                parts = []
-            current = int(numbers[a])
-            for block in text_blocks(batch.column(2).slice(a, b - a)):
-                tokens, row = tokens_of(block)
-                keys, first = (tokens, np.arange(len(tokens))) if kind == _WORDS else _pair_keys(tokens, row)
-                parts.append((keys, tokens[first], training[a + block.first_row + row[first]]))
-    if parts:
-        yield rows(current, parts)
-
-
-def _pair_totals(cells: pa.Table, buckets: int) -> pa.Table:
-    """To each block the totals of pairs that others have, too; to each bucket of words how many different words follow."""
-    keys, counts, contexts = _unpacked(cells["keys"], np.uint64), _unpacked(cells["counts"], np.int64), _unpacked(cells["contexts"], np.uint64)
-    found, first, place = np.unique(keys, return_index=True, return_inverse=True)
-    totals = np.bincount(place, counts, len(found)).astype(np.int64)
-    words, followers = np.unique(contexts[first[totals > 0]], return_counts=True)
-    rows = [(to, None, _FOLLOWERS, words[at], followers[at].astype(np.int64), None) for to, at in _cells(_bucket(words, buckets))]
-    totals, start = totals[place], 0
-    for number, data in zip(cells["block"].to_pylist(), cells["keys"]):
-        at = slice(start, start := start + len(data.as_buffer()) // 8)
-        shared = totals[at] != counts[at]
-        rows.append((number, number, _PAIRS, keys[at][shared], totals[at][shared], None))
-    return pa.Table.from_batches([_packed(rows)])
-
-
-def _word_totals(cells: pa.Table) -> pa.Table:
-    """To each block the totals of its words and how many different words follow them; one row without a block sums up the bucket."""
-    kinds = cells["kind"].to_numpy()
-    own, other = cells.filter(pa.array(kinds == _WORDS)), cells.filter(pa.array(kinds == _FOLLOWERS))
-    keys = _unpacked(own["keys"], np.uint64)
-    found, place = np.unique(keys, return_inverse=True)
-    totals = np.bincount(place, _unpacked(own["counts"], np.int64), len(found)).astype(np.int64)
-    followers = np.bincount(np.searchsorted(found, _unpacked(other["keys"], np.uint64)), _unpacked(other["counts"], np.int64), len(found)).astype(np.int64)
-    rows, start = [(int(totals.sum()), None, int((totals > 0).sum()), None, None, None)], 0
-    for number, data in zip(own["block"].to_pylist(), own["keys"]):
-        at = place[start:(start := start + len(data.as_buffer()) // 8)]
-        rows.append((number, number, _WORDS, found[at], totals[at], followers[at]))
-    return pa.Table.from_batches([_packed(rows)])
-
-
-def _score_block(texts: pa.Table, model: pa.Table, train_tokens: int, vocabulary: int) -> pa.Table:
-    kinds = model["kind"].to_numpy()
-    words, pairs = model.filter(pa.array(kinds == _WORDS)), model.filter(pa.array(kinds == _PAIRS))
-    known, order = np.unique(_unpacked(words["keys"], np.uint64), return_index=True)
-    known_counts, followers = _unpacked(words["counts"], np.int64)[order], _unpacked(words["contexts"], np.int64)[order]
-    scale = train_tokens + ADDED * (vocabulary + 1)
+        for number, data in zip(batch["to"].to_pylist(), batch["texts"]):
+            texts = pa.ipc.open_stream(data.as_buffer()).read_all()
+            tokens, row = _table_tokens(texts)
+            training = texts["training"].to_numpy().astype(np.uint64)
+            marked = np.concatenate([keys << np.uint64(1) | training[row[last]] for keys, last in _ngrams(tokens, row)])
+            marked.sort()
+            keys = marked >> np.uint64(1)
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            counts, keys = np.add.reduceat(marked & np.uint64(1), first), keys[first]
+            part = (keys >> np.uint64(_KEY_BITS - 32)) * np.uint64(parts) >> np.uint64(32)
+            edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
+            rows = [(int(part[a]), number, _pressed(np.diff(keys[a:b], prepend=np.uint64(0))), _pressed(counts[a:b])) for a, b in zip(edges, edges[1:])]
+            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                                  ["to", "block", "keys", "counts"])
+
+
+def _total(cells: pa.Table) -> pa.Table:
+    """To each block the totals of its n-grams, in its own order; one row without a block sums up the words."""
+    keys = [np.cumsum(_unpressed(data.as_py()), dtype=np.uint64) for data in cells["keys"]]
+    edges = np.cumsum([0, *map(len, keys)])
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([_unpressed(data.as_py()) for data in cells["counts"]])
+    totals = np.bincount(place, counts, len(found)).astype(np.uint64)
+    words = totals[found % np.uint64(2) == 1]
+    part, blocks = cells["to"][0].as_py(), cells["block"].to_pylist()
+    return pa.table({"to": pa.array([*blocks, None], pa.int64()), "part": pa.array([part] * (len(blocks) + 1), pa.int64()),
+                     "totals": pa.array([*(_pressed(totals[place[a:b]]) for a, b in zip(edges, edges[1:])), None], pa.binary()),
+                     "train_tokens": pa.array([*[None] * len(blocks), int(words.sum())], pa.int64()),
+                     "vocabulary": pa.array([*[None] * len(blocks), int((words > 0).sum())], pa.int64())})
+
+
+class Automaton:
+    """The states and arcs that the texts of one block can reach.
+
+    N-grams are numbered. The same number names the arc that reads an n-gram's last word, and the state in which the
+    n-gram is the context. ``reads[n]`` names, for each place in the texts, the run of n + 1 words that ends there.
+    """
 
-    parts, done = [], 0
-    for chunk in texts["text"].chunks:
-        for block in text_blocks(chunk):
-            tokens, row = tokens_of(block)
-            parts.append((tokens, row + done))
-            done += block.rows
-    tokens, row = (np.concatenate(x) for x in zip(*parts))
-    keys, first = _pair_keys(tokens, row)
-    arcs, arc = np.unique(keys, return_inverse=True)
-    training = ~texts["held_out"].to_numpy()
-    arc_counts = np.bincount(arc, training[row[first]], len(arcs))
-    arc_counts[np.searchsorted(arcs, _unpacked(pairs["keys"], np.uint64))] = _unpacked(pairs["counts"], np.int64)
-
-    word = np.searchsorted(known, tokens)
-    found = known_counts[word]
-    alone = (found + ADDED) / scale
-    chance = alone.copy()
-    seen = found[first] > 0  # Other words have no state of their own.
-    state, first = word[first[seen]], first[seen]
-    chance[first + 1] = (np.maximum(arc_counts[arc[seen]] - DISCOUNT, 0) + DISCOUNT * followers[state] * alone[first + 1]) / known_counts[state]
-    edges = np.searchsorted(row, np.arange(len(texts)))
-    return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": np.bincount(row, minlength=len(texts)),
-                     "n_known": np.add.reduceat(found > 0, edges, dtype=np.int64), "train_tokens": np.full(len(texts), train_tokens),
-                     "base_score": np.add.reduceat(np.log10(alone), edges), "score": np.add.reduceat(np.log10(chance), edges)})
+    def __init__(self, tokens: np.ndarray, row: np.ndarray, totals: np.ndarray, scale: float) -> None:
+        runs = _ngrams(tokens, row)
+        keys = np.concatenate([keys for keys, _ in runs])
+        order = np.argsort(keys)
+        new = np.append(True, np.diff(keys[order]) != 0)
+        name = np.empty(len(keys), np.int32)
+        name[order] = np.cumsum(new, dtype=np.int32) - 1
+        del keys, order, new
+        self.reads = np.zeros((3, len(tokens)), np.int32)
+        self.count = totals
+        chance = np.zeros(len(totals))
+        self.forget, self.forget_cost = np.full(len(totals), -1, np.int32), np.zeros(len(totals))
+        start = 0
+        for words, (_, last) in enumerate(runs):
+            own = name[start:(start := start + len(last))]
+            self.reads[words, last] = own
+            if words == 0:
+                chance[own] = (totals[own] + ADDED) / scale
+            else:
+                shorter, context = self.reads[words - 1, last], self.reads[words - 1, last - 1]
+                prior = PRIOR[words - 1]
+                chance[own] = (totals[own] + prior * chance[shorter]) / (totals[context] + prior)
+                self.forget[own] = shorter
+            if words < 2:
+                self.forget_cost[own] = np.log10(PRIOR[words] / (totals[own] + PRIOR[words]))
+        self.arc = np.log10(chance)
+
+    def walk(self, row: np.ndarray, texts: int) -> np.ndarray:
+        """The log10-probability of each text.
+
+        All texts are read side by side, one word at a time. After two words the state no longer depends on
+        what came before, so a stretch of a long text starts two words early and leaves these out of its sum.
+        """
+        edges = np.searchsorted(row, np.arange(texts + 1))
+        text = np.repeat(np.arange(texts), -(-np.diff(edges) // STRETCH))
+        begin = edges[text] + STRETCH * (np.arange(len(text)) - np.searchsorted(text, text))
+        end = np.minimum(begin + STRETCH, edges[text + 1])
+        place = np.maximum(begin - 2, edges[text])
+        longest = np.argsort(place - end, kind="stable")
+        text, begin, end, place = text[longest], begin[longest], end[longest], place[longest]
+        state, context = np.full(len(text), -1, np.int32), np.zeros(len(text), np.int8)
+        total = np.zeros(len(text))
+        while len(going := np.flatnonzero(place < end)):
+            place, begin, end = place[:len(going)], begin[:len(going)], end[:len(going)]
+            now, known = state[:len(going)], context[:len(going)]
+            passed = np.zeros(len(going))
+            for words in (2, 1):  # Failure arcs, until an arc reads the word or the root is reached.
+                fails = np.flatnonzero((known == words) & (self.count[self.reads[words, place]] == 0))
+                passed[fails] += self.forget_cost[now[fails]]
+                now[fails] = self.forget[now[fails]]
+                known[fails] -= 1
+            arc = self.reads[known, place]
+            passed += self.arc[arc]
+            total[:len(going)] += np.where(place >= begin, passed, 0)
+            now[:] = np.where(known == 2, self.forget[arc], arc)
+            known[:] = np.where(self.count[arc] > 0, np.minimum(known + 1, 2), 0)
+            place = place + 1
+        return np.bincount(text, total, texts)
+
+
+def _score_block(rows: pa.Table, train_tokens: int, vocabulary: int) -> pa.Table:
+    rows = rows.sort_by("part")  # The texts come first.
+    texts = pa.ipc.open_stream(rows["texts"][0].as_buffer()).read_all()
+    totals = np.concatenate([_unpressed(data.as_py()) for data in rows["totals"][1:]]).astype(float)
+    tokens, row = _table_tokens(texts)
+    automaton = Automaton(tokens, row, totals, train_tokens + ADDED * (vocabulary + 1))
+    word, size = automaton.reads[0], len(texts)
+    return pa.table({"doc_id": texts["doc_id"], "held_out": pc.invert(texts["training"]), "n_tokens": np.bincount(row, minlength=size),
+                     "n_known": np.bincount(row, totals[word] > 0, size).astype(np.int64), "train_tokens": np.full(size, train_tokens),
+                     "base_score": np.bincount(row, automaton.arc[word], size), "score": automaton.walk(row, size)})
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(frame.sparkSession, name)
-    frame.write.option("compression", "zstd").parquet(path)
+    frame.write.option("compression", "zstd").option("parquet.block.size", DEALT_BYTES).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -208,21 +248,16 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     most_bytes = DEALT_BYTES
-    blocks = _stored(rows.mapInArrow(lambda batches: _numbered(batches, most_bytes), "doc_id long, text string, training boolean, block long"), "scored-blocks")
-    buckets = max(1, blocks.select("block").distinct().count())
-
-    def counted(kind: int) -> DataFrame:
-        return blocks.select("block", "training", "text").mapInArrow(partial(_count, kind=kind, buckets=buckets), _PACKED)
+    blocks = _stored(rows.mapInArrow(lambda batches: _deal(batches, most_bytes), _TEXTS), "dealt-texts")
+    parts = max(1, blocks.count())  # As many as blocks, so that neither grows with the corpus.
 
-    pairs = _stored(counted(_PAIRS).groupBy("to").applyInArrow(lambda cells: _pair_totals(cells, buckets), _PACKED), "pair-counts")
-    words = _stored(counted(_WORDS).union(pairs.where(F.col("kind") == _FOLLOWERS)).groupBy("to").applyInArrow(_word_totals, _PACKED), "word-counts")
-    size = words.where("block is null").agg(F.coalesce(F.sum("to"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("kind"), F.lit(0)).alias("kinds")).first()
+    counts = blocks.select("to", "texts").mapInArrow(partial(_count, parts=parts), _COUNTS)
+    totals = _stored(counts.repartition(parts, "to").groupBy("to").applyInArrow(lambda cells: _total(cells), _TOTALS), "totals")
+    size = totals.where("to is null").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("train_tokens", "vocabulary")]).first()
 
-    model = words.where("block is not null").union(pairs.where(F.col("kind") == _PAIRS)).drop("to")
-    score = partial(_score_block, train_tokens=size.tokens, vocabulary=size.kinds)
-    texts = blocks.select("block", "doc_id", (~F.col("training")).alias("held_out"), "text")
-    return texts.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
-        lambda texts, model: score(texts, model), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    score = partial(_score_block, train_tokens=size.train_tokens, vocabulary=size.vocabulary)
+    reached = blocks.withColumn("totals", F.lit(None).cast("binary")).unionByName(totals.where("to is not null").select("to", "part", "totals"), True)
+    return reached.repartition(parts, "to").groupBy("to").applyInArrow(lambda rows: score(rows), _SCORES)
 
 
 def run_score_documents(spark: SparkSession, root: str) -> DataFrame:
