@@ -31,7 +31,7 @@ from tillroll.session import new_work_dir
 
 ADDED = 0.1
 #: Weight of the shorter context, in occurrences, after one word and after two.
-PRIOR = (4.0, 2.0)
+PRIOR = (64.0, 8.0)
 #: Bytes of text after which a block of documents is closed; a longer text ends its block.
 DEALT_BYTES = 1 << 24
 #: A long text is walked in stretches of so many words at once.
