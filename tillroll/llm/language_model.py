@@ -22,6 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ ADDED = 0.1
 #: Weight of the shorter context, in occurrences, after one word and after two.
 PRIOR = (64.0, 8.0)
 #: Bytes of text after which a block of documents is closed; a longer text ends its block.
-DEALT_BYTES = 1 << 24
+DEALT_BYTES = 1 << 22
 #: A long text is walked in stretches of so many words at once.
 STRETCH = 256
 
@@ -85,12 +86,12 @@ def _ngrams(tokens: np.ndarray, row: np.ndarray) -> list[tuple[np.ndarray, np.nd
 
 
 def _pressed(values: np.ndarray) -> bytes:
-    """Whole numbers as bytes, all highest bytes first, so that compression removes the unused ones."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T[::-1]).tobytes()
+    """Whole numbers as compressed bytes, all highest bytes first, so that unused ones take no room."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T[::-1]), 1)
 
 
 def _unpressed(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1)[::-1].T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)[::-1].T).view("<u8").ravel()
 
 
 def _deal(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -249,7 +250,8 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     most_bytes = DEALT_BYTES
     blocks = _stored(rows.mapInArrow(lambda batches: _deal(batches, most_bytes), _TEXTS), "dealt-texts")
-    parts = max(1, blocks.count())  # As many as blocks, so that neither grows with the corpus.
+    dealt = max(1, blocks.count())
+    parts = -(-dealt // 2)  # Their number grows with the corpus, not their size.
 
     counts = blocks.select("to", "texts").mapInArrow(partial(_count, parts=parts), _COUNTS)
     totals = _stored(counts.repartition(parts, "to").groupBy("to").applyInArrow(lambda cells: _total(cells), _TOTALS), "totals")
@@ -257,7 +259,7 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
 
     score = partial(_score_block, train_tokens=size.train_tokens, vocabulary=size.vocabulary)
     reached = blocks.withColumn("totals", F.lit(None).cast("binary")).unionByName(totals.where("to is not null").select("to", "part", "totals"), True)
-    return reached.repartition(parts, "to").groupBy("to").applyInArrow(lambda rows: score(rows), _SCORES)
+    return reached.repartition(dealt, "to").groupBy("to").applyInArrow(lambda rows: score(rows), _SCORES)
 
 
 def run_score_documents(spark: SparkSession, root: str) -> DataFrame:
