@@ -4,6 +4,7 @@ CSV daily folders and JSON master documents, always read with declared schemas."
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,20 +68,22 @@ def scan_daily_tree(spark: SparkSession, root: str, table: str,
     return reader.csv(paths)
 
 
-def scan_master_data(spark: SparkSession, path: str, name: str, fmt: str = "csv") -> DataFrame:
-    """A master table from CSV with a header, or from a JSON document wrapping a row array."""
-    sch = schema(name)
-    if fmt == "csv":
-        return spark.read.schema(sch).option("header", True).csv(path)
-    if fmt == "json":
-        doc = spark.read.option("multiLine", True).text(path, wholetext=True)
-        rows = doc.select(F.from_json("value", f"array<struct<{_ddl_fields(sch)}>>").alias("_a"))
-        return rows.select(F.inline("_a"))
-    raise ValueError(f"unknown master data format {fmt}")
+def load_master_documents(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
+    """The rows of a master table from JSON documents, and the name of each row's ``document``.
 
-
-def _ddl_fields(sch) -> str:
-    return ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in sch.fields)
+    A document is an array of objects, or an object whose field ``name`` holds that array. Missing fields are null.
+    A document that is broken or has no such array fails the job, naming the file.
+    """
+    files = spark.read.text(path, wholetext=True)
+    read_paths = [r["file_path"] for r in files.select("_metadata.file_path").collect()]
+    empty = {urlsplit(file).path for file in files.inputFiles()} - {urlsplit(file).path for file in read_paths}
+    if empty:  # Spark has no row for a file without any bytes.
+        raise ValueError(f"no JSON list of {name}: " + ", ".join(sorted(empty)))
+    read = files.select(F.col("_metadata.file_name").alias("document"), F.try_parse_json("value").alias("parsed"))
+    rows = F.coalesce(*[F.try_variant_get("parsed", place, "array<variant>") for place in ("$", f"$.{name}")],
+                      F.raise_error(F.concat("document", F.lit(f": no JSON list of {name}"))))
+    return read.select("document", F.explode(rows).alias("row")).select(
+        *[F.variant_get("row", f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in schema(name).fields], "document")
 
 
 def load_promotions(promos: DataFrame) -> DataFrame:
