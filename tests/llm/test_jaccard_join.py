@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from tillroll.llm import jaccard_join
 from tillroll.llm.components import connected_components
 from tillroll.llm.jaccard_join import drop_near_duplicates, group_keys, group_near_duplicates
 
@@ -109,3 +110,15 @@ def test_components_of_chains_and_stars(spark):
         parent[max(a, b)] = min(a, b)
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {x: find(parent, x) for x in got} and set(got) >= {x for a, b in links if a != b for x in (a, b)}
+
+
+def test_stored_tables_take_less_room_than_the_texts(spark, tmp_path, monkeypatch):
+    r = random.Random(3)
+    rows = []
+    for i in range(60):  # Invented texts, two near copies of each.
+        words = [f"w{r.randrange(10 ** 6)}" for _ in range(3000)]
+        rows += [(3 * i + k, " ".join(words[k:])) for k in range(3)]
+    monkeypatch.setattr(jaccard_join, "new_work_dir", lambda _, purpose: f"{tmp_path}/{purpose}-{r.random()}")
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(row.component_id == row.doc_id // 3 * 3 for row in got)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(len(text) for _, text in rows) / 2

@@ -11,7 +11,8 @@ for, few shingles differ, and fewer groups than there are. This loses no pair. T
 1. Every document is compared with the few central ones that share most groups with it. What is similar becomes a
    leaf, a box around the points of near copies.
 2. Leaves that share a group are compared by their boxes, then the documents in them by their points. Pairs that
-   survive are verified with all shingles.
+   survive are verified with all shingles, which are hashed again from the texts: kept for every document that
+   shares a group, they would take more room than the texts themselves.
 
 Texts that resemble each other, but not enough, share many groups and stay in leaves of their own. So that they make
 no rows by the pair, the joins themselves compare the parities of the counts, a few machine words for each side.
@@ -45,6 +46,8 @@ FREQUENT_SHARE = 500
 #: In the first round, texts of each group that others are compared with, and how many of them each text tries.
 HUBS = 12
 TRIED_HUBS = 3
+#: Ids of documents that a broadcast may hold, some 70 bytes each. With more, the texts themselves are shuffled.
+MOST_HOLDERS = 3_000_000
 _COUNTED_SHINGLES = 1 << 22
 
 _WORD_WEIGHTS = mix(np.arange(11, 11 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
@@ -183,7 +186,6 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batch.column(0)):
             row, shingle = shingle_sets(block)
             sizes = np.bincount(row, minlength=block.rows)
-            edges = np.searchsorted(row, np.arange(block.rows + 1))
             counts = np.bincount(row * COORDINATES + (shingle >> np.uint64(56)).astype(np.int64), minlength=block.rows * COORDINATES)
             bits = 64 * PARITY_WORDS
             odd = np.bincount(row * bits + (shingle % np.uint64(bits)).astype(np.int64), minlength=block.rows * bits) % 2
@@ -191,9 +193,17 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 [signed(set_digests(row, shingle, sizes)), pa.array(sizes),
                  pa.FixedSizeListArray.from_arrays(pa.array(counts.astype(np.int32)), COORDINATES).cast(pa.list_(pa.int32())),
-                 pa.FixedSizeListArray.from_arrays(pa.array(parity), PARITY_WORDS).cast(pa.list_(pa.int64())),
-                 pa.array([shingle[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())],
-                ["node", "size", "point", "parity", "shingles"])
+                 pa.FixedSizeListArray.from_arrays(pa.array(parity), PARITY_WORDS).cast(pa.list_(pa.int64()))],
+                ["node", "size", "point", "parity"])
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in text_blocks(batch.column(0)):
+            row, shingle = shingle_sets(block)
+            edges = np.searchsorted(row, np.arange(block.rows + 1))
+            yield pa.record_batch([signed(set_digests(row, shingle, np.diff(edges))),
+                                   pa.array([shingle[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())], ["node", "shingles"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,14 +234,23 @@ def _few_differences(one: str, other: str) -> Column:
     return differences * (100 + SIMILARITY) <= (F.col(f"{one}most") + F.col(f"{other}most")) * (100 - SIMILARITY)
 
 
-def _verified(pairs: DataFrame, points: DataFrame) -> DataFrame:
+def _texts_with(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of one document for each of these sets, and of all that share its id."""
+    first = members.join(nodes, "node", "left_semi").groupBy("node").agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("holder"))
+    holders = checked_broadcast(first.select("holder").distinct(), MOST_HOLDERS)
+    return texts.join(holders, F.coalesce(texts["doc_id"], F.lit(0)) == holders["holder"], "left_semi").select("text")
+
+
+def _verified(pairs: DataFrame, points: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that are similar: first by their points, then by all shingles."""
     side = lambda name, *columns: points.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
     near = _stored(pairs.join(side("a", "size", "point"), "a").join(side("b", "size", "point"), "b")
                    .where(_may_link(F.col("size_a"), F.col("point_a"), F.col("size_b"), F.col("point_b"))).select("a", "b"), "near-pairs")
-    wanted = checked_broadcast(near)  # Then only the sets of these pairs are shuffled, and not those of all points.
-    sets = side("a", "shingles").join(wanted, "a").join(side("b", "shingles").join(wanted, "b"), ["a", "b"])
-    return sets.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar, "a long, b long")
+    sides = near.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    sets = _texts_with(sides.select("node"), members, texts).mapInArrow(_sets, "node long, shingles binary")
+    set_of = lambda name: F.max(F.when(F.col("node") == F.col(name), F.col("shingles")))
+    both = sets.join(checked_broadcast(sides), "node").groupBy("a", "b").agg(set_of("a").alias("shingles_a"), set_of("b").alias("shingles_b"))
+    return both.mapInArrow(_similar, "a long, b long")
 
 
 def _stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -256,10 +275,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     listed = _stored(shared.where("first < last").select("key", "node").distinct(), "shared-groups")
 
     named = listed.select("node").distinct()
-    holders = members.join(named, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    holders = checked_broadcast(holders.withColumnRenamed("doc_id", "holder"))
-    points = _stored(texts.join(holders, texts["doc_id"].eqNullSafe(holders["holder"]), "left_semi").select("text")
-                     .mapInArrow(_points, "node long, size long, point array<int>, parity array<long>, shingles binary").dropDuplicates(["node"]), "points")
+    points = _stored(_texts_with(named, members, texts).mapInArrow(_points, "node long, size long, point array<int>, parity array<long>")
+                     .dropDuplicates(["node"]), "points")
 
     # The text that copies were made from shares more groups than any copy, so it comes first here.
     central = listed.join(listed.groupBy("node").agg(F.count("*").alias("groups")), "node")
@@ -268,7 +285,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     common = listed.join(hubs, "key").where("node <> hub").groupBy("node", "hub").count()
     nearest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "hub"))
     closest = common.withColumn("rank", nearest).where(F.col("rank") <= TRIED_HUBS)
-    links = _stored(_verified(closest.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), points), "first-links")
+    links = _stored(_verified(closest.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), points, members, texts), "first-links")
     leaves = connected_components(links)
 
     leaf = F.coalesce("component", "node").alias("leaf")
@@ -298,7 +315,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
                                        F.array(*[inverse(i) for i in words]).alias("even")), "node")
     pairs = (marked.join(near_leaves, "leaf").join(other(marked, "key"), ["key", "other_leaf"]).where(_few_differences("", "other_"))
              .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
-    components = connected_components(links.union(_verified(pairs, points)))
+    components = connected_components(links.union(_verified(pairs, points, members, texts)))
 
     classed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = classed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
