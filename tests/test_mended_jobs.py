@@ -129,3 +129,9 @@ def test_a_merge_reads_only_the_dates_of_its_batch(spark, small, tmp_path, capsy
     assert read_current(spark, str(tmp_path)).count() == before
     read_current(spark, str(tmp_path)).where(F.col("date_key").isin([F.lit(days[0])])).explain("formatted")
     assert "PartitionFilters: [isnotnull(date_key" in capsys.readouterr().out
+
+
+def test_reports_never_broadcast_store_days(spark, small, capsys):
+    reports.run_render_store_reports(spark, small).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [date_key" in line and "store_id" in line.split("]")[0]]
+    assert len(joins) == 3 and all("SortMergeJoin" in line for line in joins)
