@@ -46,6 +46,7 @@ def test_reports_are_stored_byte_for_byte(spark, tmp_path):
     write_store_reports(frame([(day, 3, "again")]), root)
     assert {r.store_id: r.text for r in read_store_reports(spark, root).collect()} == texts | {3: "again"}
     assert (tmp_path / "reports/date_key=2025-07-01/store_id=1/report.txt").read_bytes() == b"no final newline"
+    assert not read_store_reports(spark, root).inputFiles()  # The files are listed by tasks.
 
 
 def test_master_texts_stay_as_they_are(spark, small, tmp_path):
