@@ -135,3 +135,17 @@ def test_reports_never_broadcast_store_days(spark, small, capsys):
     reports.run_render_store_reports(spark, small).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join [date_key" in line and "store_id" in line.split("]")[0]]
     assert len(joins) == 3 and all("SortMergeJoin" in line for line in joins)
+
+
+def test_a_merge_reduces_its_batch_once(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillroll.sinks.current_table import merge_into_current, read_current
+
+    feed = read_table(spark, small, "department_sales")
+    merge_into_current(spark, feed.limit(50), str(tmp_path))
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda name: seen.add(1) or name).asNondeterministic()
+    merge_into_current(spark, feed.withColumn("source_file", counted("source_file")), str(tmp_path))
+    assert seen.value == feed.count()
+    assert read_current(spark, str(tmp_path)).count() == feed.select("date_key", "store_id", "department_id").distinct().count()
